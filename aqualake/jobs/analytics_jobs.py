@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aqualake.jobs.common import file_feeds, file_star, store_for
-from aqualake.plans import analytics, checks
+from aqualake.plans import analytics, checks, estimates, risk
 from aqualake.session import read_feed
 
 
@@ -140,3 +140,24 @@ def file_year_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source extracts of the three feeds with their year and line counts."""
     return checks.file_year_lineage(file_feeds(spark, data_dir))
 
+
+
+def approx_distinct_samples_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct samples with results per department."""
+    return estimates.approx_distinct_samples_by_department(read_feed(spark, data_dir, "plv_results"))
+
+
+def approx_value_quantiles_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentiles of values per parameter."""
+    return estimates.approx_value_quantiles_by_parameter(file_star(spark, data_dir).silver_results)
+
+
+def supply_zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply zones: communes connected through shared networks."""
+    return estimates.supply_zone_components(file_star(spark, data_dir).silver_stations)
+
+
+def noncompliance_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score 2024 samples with the learned risk of bacteriological non-compliance."""
+    star = file_star(spark, data_dir)
+    return risk.train_and_score(risk.risk_features(star.silver_samples, star.silver_stations), 2024)
