@@ -8,6 +8,7 @@ yearly sample extracts), ``plv_results`` (result extracts) and ``udi_links``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqualake.jobs.common import file_feeds, file_star, store_for
 from aqualake.operators.quality import enforce
@@ -19,9 +20,15 @@ from aqualake.session import read_feed
 
 
 def bronze_samples_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sample extracts into bronze (all text, file lineage), partitioned by file year."""
+    """Load the sample extracts into bronze (all text, file lineage), partitioned by file year.
+
+    A file without a year has the empty string as its year; partition
+    folders store it as the default partition, read back as null, so it is
+    restored on read.
+    """
     df = fs.bronze_samples(read_feed(spark, data_dir, "plv_samples"))
-    return store_for(spark, data_dir).write(df, "bronze", "samples", partition_by=["annee_fichier"])
+    written = store_for(spark, data_dir).write(df, "bronze", "samples", partition_by=["annee_fichier"])
+    return written.withColumn("annee_fichier", F.coalesce("annee_fichier", F.lit("")))
 
 
 def bronze_results_load(spark: SparkSession, data_dir: str) -> DataFrame:

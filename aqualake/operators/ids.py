@@ -4,9 +4,11 @@ A global ``row_number()`` window without partitioning runs in a single task,
 which does not survive fact-sized input. Here the rows are range-partitioned
 on the ordering key (the range boundaries are sampled, so even a key holding a
 third of the rows is spread over several partitions), sorted inside each
-partition, and numbered by position. A tiny table of per-partition counts gives
-each partition its offset. Only that table - one row per partition - is
-broadcast.
+partition, and tagged with their partition and position. That tagged data is
+written once as a reliable checkpoint: the per-partition counts and the
+numbering must see the very same partitioning, and a second evaluation could
+sample other boundaries. A tiny table of per-partition counts then gives each
+partition its offset; only that table - one row per partition - is broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqualake.session import checkpoint_dir
+
 
 def _order_columns(order_by: Sequence[str | Column], nulls_first: bool) -> list[Column]:
     out = []
@@ -48,6 +52,8 @@ def surrogate_key(
     )
     # monotonically_increasing_id() is (partition << 33) + position in partition.
     ranged = ranged.withColumn("_pos", F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33))
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

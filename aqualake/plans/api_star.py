@@ -8,7 +8,7 @@ day lookup never multiplies fact rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -200,25 +200,50 @@ def sample_reconciliation(file_samples: DataFrame, api_results: DataFrame, year:
     )
 
 
-@dataclass
 class ApiStar:
-    bronze_parameters: DataFrame
-    numbered_parameters: DataFrame
-    silver_parameters: DataFrame
-    silver_stations: DataFrame
-    silver_results: DataFrame
-    dim_parameters: DataFrame
-    dim_stations: DataFrame
-    dim_time: DataFrame
-    fact: DataFrame
+    """The API silver and gold tables over landed records, each built on first use."""
+
+    def __init__(self, results: DataFrame, communes: DataFrame):
+        self._results = results
+        self._communes = communes
+
+    @cached_property
+    def bronze_parameters(self) -> DataFrame:
+        return bronze_parameters(self._results)
+
+    @cached_property
+    def numbered_parameters(self) -> DataFrame:
+        return numbered_parameters(self.bronze_parameters)
+
+    @cached_property
+    def silver_parameters(self) -> DataFrame:
+        return tidy_parameters(self.numbered_parameters)
+
+    @cached_property
+    def silver_stations(self) -> DataFrame:
+        return silver_stations(self._communes)
+
+    @cached_property
+    def silver_results(self) -> DataFrame:
+        return silver_results(self._results, self.numbered_parameters)
+
+    @cached_property
+    def dim_parameters(self) -> DataFrame:
+        return dim_parameters(self.silver_parameters)
+
+    @cached_property
+    def dim_stations(self) -> DataFrame:
+        return dim_stations(self.silver_stations)
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return dim_time(self.silver_results)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return fact_analyses(self.silver_results, self.dim_time)
 
 
 def build_api_star(results: DataFrame, communes: DataFrame) -> ApiStar:
-    """Compose the API silver and gold layers as one lazy plan (no writes)."""
-    bp = bronze_parameters(results)
-    num = numbered_parameters(bp)
-    sp = tidy_parameters(num)
-    ss = silver_stations(communes)
-    sr = silver_results(results, num)
-    dt = dim_time(sr)
-    return ApiStar(bp, num, sp, ss, sr, dim_parameters(sp), dim_stations(ss), dt, fact_analyses(sr, dt))
+    """The API chain over landed records; each table is planned when first used (no writes)."""
+    return ApiStar(results, communes)

@@ -8,6 +8,7 @@ to :mod:`aqualake.plans.file_run`. A silver table is described by a small spec
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -295,26 +296,45 @@ def fact_analyses(samples: DataFrame, results: DataFrame, calendar: DataFrame, s
     return fact.select(*FACT_COLUMNS)
 
 
-@dataclass
 class FileStar:
-    """The silver tables and the gold star of one run."""
+    """The silver tables and the gold star of one run, each built on first use.
 
-    silver_samples: DataFrame
-    silver_results: DataFrame
-    silver_stations: DataFrame
-    dim_stations: DataFrame
-    dim_parameters: DataFrame
-    dim_time: DataFrame
-    fact: DataFrame
+    Building is lazy per table: a query that needs only the silver samples
+    never numbers the results.
+    """
+
+    def __init__(self, samples_feed: DataFrame, results_feed: DataFrame, stations_feed: DataFrame):
+        self._feeds = (samples_feed, results_feed, stations_feed)
+
+    @cached_property
+    def silver_samples(self) -> DataFrame:
+        return silver_samples(bronze_samples(self._feeds[0]))
+
+    @cached_property
+    def silver_results(self) -> DataFrame:
+        return silver_results(bronze_results(self._feeds[1]))
+
+    @cached_property
+    def silver_stations(self) -> DataFrame:
+        return silver_stations(bronze_stations(self._feeds[2]))
+
+    @cached_property
+    def dim_stations(self) -> DataFrame:
+        return dim_stations(self.silver_stations)
+
+    @cached_property
+    def dim_parameters(self) -> DataFrame:
+        return dim_parameters(self.silver_results)
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return dim_time(self.silver_samples)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return fact_analyses(self.silver_samples, self.silver_results, self.dim_time, self.dim_stations)
 
 
 def build_file_star(samples_feed: DataFrame, results_feed: DataFrame, stations_feed: DataFrame) -> FileStar:
-    """Compose bronze, silver and gold as one lazy plan (no writes)."""
-    ss = silver_samples(bronze_samples(samples_feed))
-    sr = silver_results(bronze_results(results_feed))
-    st = silver_stations(bronze_stations(stations_feed))
-    ds = dim_stations(st)
-    dp = dim_parameters(sr)
-    dt = dim_time(ss)
-    fact = fact_analyses(ss, sr, dt, ds)
-    return FileStar(ss, sr, st, ds, dp, dt, fact)
+    """The file chain over raw feeds; each table is planned when first used (no writes)."""
+    return FileStar(samples_feed, results_feed, stations_feed)
