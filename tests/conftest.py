@@ -21,7 +21,7 @@ def spark():
         "local[4]",
         app_name="aqualake-tests",
         **{
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.aqualake.lake.dir": f"{scratch}/lake",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.ui.showConsoleProgress": "false",
