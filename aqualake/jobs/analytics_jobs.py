@@ -12,13 +12,13 @@ from aqualake.session import read_feed
 def compliance_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of measurements taken in compliant samples, per parameter and year."""
     star = file_star(spark, data_dir)
-    return analytics.compliance_by_parameter(star.fact, star.dim_parameters, star.dim_time)
+    return analytics.compliance_by_parameter(star.wide_fact, star.dim_parameters, star.dim_time)
 
 
 def compliance_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample status counts and compliance rate per commune code and year."""
     star = file_star(spark, data_dir)
-    return analytics.compliance_by_commune(star.fact, star.dim_time)
+    return analytics.compliance_by_commune(star.wide_fact, star.dim_time)
 
 
 def sample_compliance_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,36 +29,36 @@ def sample_compliance_by_department(spark: SparkSession, data_dir: str) -> DataF
 def monthly_compliance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bacteriological compliance rate and its rolling twelve-month rate."""
     star = file_star(spark, data_dir)
-    return analytics.monthly_compliance_trend(star.fact, star.dim_time)
+    return analytics.monthly_compliance_trend(star.wide_fact, star.dim_time)
 
 
 def parameter_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly statistics of measured values per parameter."""
     star = file_star(spark, data_dir)
-    return analytics.parameter_monthly_trend(star.fact, star.dim_parameters, star.dim_time)
+    return analytics.parameter_monthly_trend(star.wide_fact, star.dim_parameters, star.dim_time)
 
 
 def compliance_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commune's measurement compliance rate in 2023 against 2024."""
     star = file_star(spark, data_dir)
-    return analytics.compliance_year_over_year(star.fact, star.dim_time, 2023, 2024)
+    return analytics.compliance_year_over_year(star.wide_fact, star.dim_time, 2023, 2024)
 
 
 def status_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples and measurements per compliance status and year."""
     star = file_star(spark, data_dir)
-    return analytics.status_by_year(star.fact, star.dim_time)
+    return analytics.status_by_year(star.wide_fact, star.dim_time)
 
 
 def top_noncompliant_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten networks with the most non-compliant samples."""
-    return analytics.top_noncompliant_networks(file_star(spark, data_dir).fact)
+    return analytics.top_noncompliant_networks(file_star(spark, data_dir).wide_fact)
 
 
 def limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements breaking the numeric quality limit of their parameter."""
     star = file_star(spark, data_dir)
-    return analytics.limit_exceedances(star.fact, star.dim_parameters)
+    return analytics.limit_exceedances(star.wide_fact, star.dim_parameters)
 
 
 def file_parameter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def station_validity_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_station_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with no station version, per commune and network."""
-    return checks.unmatched_station_samples(file_star(spark, data_dir).fact)
+    return checks.unmatched_station_samples(file_star(spark, data_dir).wide_fact)
 
 
 def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

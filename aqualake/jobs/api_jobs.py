@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aqualake.jobs.common import file_star, store_for
+from aqualake.jobs.common import file_star, landed_star, store_for
 from aqualake.plans import api_star as api
 from aqualake.plans.api_run import CatalogTables, run_api_chain
 from aqualake.session import dataset_root, read_feed
@@ -17,7 +17,7 @@ from aqualake.sources import api as pages
 
 
 def _landed_star(spark: SparkSession, data_dir: str) -> api.ApiStar:
-    return api.build_api_star(read_feed(spark, data_dir, "landed_results"), read_feed(spark, data_dir, "landed_communes"))
+    return landed_star(spark, data_dir)
 
 
 def api_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:

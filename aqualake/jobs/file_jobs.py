@@ -100,16 +100,16 @@ def file_star_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_analyses_by_year_commune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements per year and commune name."""
     star = file_star(spark, data_dir)
-    return kpis.analyses_by_year_commune(star.fact, star.dim_stations, star.dim_time)
+    return kpis.analyses_by_year_commune(star.wide_fact, star.dim_stations, star.dim_time)
 
 
 def kpi_compliance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bacteriological compliance rate of measurements per year."""
     star = file_star(spark, data_dir)
-    return kpis.compliance_by_year(star.fact, star.dim_time)
+    return kpis.compliance_by_year(star.wide_fact, star.dim_time)
 
 
 def kpi_top_noncompliant_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commune names with the most non-compliant measurements."""
     star = file_star(spark, data_dir)
-    return kpis.top_noncompliant_communes(star.fact, star.dim_stations)
+    return kpis.top_noncompliant_communes(star.wide_fact, star.dim_stations)

@@ -18,16 +18,30 @@ from aqualake.operators.aggregates import count_if, top_k
 
 
 def _with_calendar(fact: DataFrame, calendar: DataFrame, cols=("annee",)) -> DataFrame:
+    """Attach calendar parts, unless the (wide) fact already carries them."""
+    if all(c in fact.columns for c in cols):
+        return fact
     return fact.join(calendar.select("date_id", *cols), "date_id")
 
 
+def _with_parameter(fact: DataFrame, parameters: DataFrame, cols=("code_parametre",)) -> DataFrame:
+    """Attach measurement attributes, unless the (wide) fact already carries them.
+
+    The measurement dimension is as large as the fact, so the wide fact
+    avoids a second fact-sized shuffle join.
+    """
+    if all(c in fact.columns for c in cols):
+        return fact.where(F.col("parametres_id").isNotNull())
+    return fact.join(parameters.select("parametres_id", *cols), "parametres_id")
+
+
 def _flag(predicate) -> F.Column:
     return F.max(F.coalesce(predicate, F.lit(False)).cast("int"))
 
 
 def compliance_by_parameter(fact: DataFrame, parameters: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per (year, parameter code): measurements, compliant and non-compliant ones, rate."""
-    joined = _with_calendar(fact, calendar).join(parameters.select("parametres_id", "code_parametre"), "parametres_id")
+    joined = _with_parameter(_with_calendar(fact, calendar), parameters)
     status = F.col("statut_conformite")
     return (
         joined.groupBy("annee", "code_parametre")
@@ -109,9 +123,7 @@ def monthly_compliance_trend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def parameter_monthly_trend(fact: DataFrame, parameters: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per (parameter code, year, month): counts, mean, min, max and sample standard deviation."""
-    joined = _with_calendar(fact, calendar, ("annee", "mois")).join(
-        parameters.select("parametres_id", "code_parametre"), "parametres_id"
-    )
+    joined = _with_parameter(_with_calendar(fact, calendar, ("annee", "mois")), parameters)
     v = F.col("resultat_numerique")
     return joined.groupBy("code_parametre", "annee", "mois").agg(
         F.count(F.lit(1)).alias("nb_mesures"),
@@ -183,19 +195,17 @@ LIMIT_PATTERN = "^(<=|<)([+-]?[0-9]+(?:[.,][0-9]+)?)"
 def limit_exceedances(fact: DataFrame, parameters: DataFrame) -> DataFrame:
     """Measurements whose value breaks the numeric limit written in their limit text."""
     compact = F.regexp_replace(strip_whitespace("limite_qualite_parametre"), WHITESPACE_CLASS, "")
-    limits = (
-        parameters.select(
-            "parametres_id",
-            "code_parametre",
-            F.regexp_extract(compact, LIMIT_PATTERN, 1).alias("_op"),
-            F.translate(F.regexp_extract(compact, LIMIT_PATTERN, 2), ",", ".").try_cast("double").alias("limite_num"),
-        )
-        .where((F.col("_op") != "") & F.col("limite_num").isNotNull())
-    )
     v = F.col("resultat_numerique")
     lim = F.col("limite_num")
+    measured = _with_parameter(fact.where(v.isNotNull()), parameters, ("code_parametre", "limite_qualite_parametre"))
+    limited = measured.withColumns(
+        {
+            "_op": F.regexp_extract(compact, LIMIT_PATTERN, 1),
+            "limite_num": F.translate(F.regexp_extract(compact, LIMIT_PATTERN, 2), ",", ".").try_cast("double"),
+        }
+    ).where((F.col("_op") != "") & lim.isNotNull())
     exceeds = F.when(F.col("_op") == "<=", v > lim).otherwise(v >= lim)
-    joined = fact.where(v.isNotNull()).join(limits, "parametres_id").where(exceeds)
+    joined = limited.where(exceeds)
     return joined.select(
         "code_prelevement",
         "parametres_id",

@@ -264,7 +264,14 @@ FACT_COLUMNS = (
 )
 
 
-def fact_analyses(samples: DataFrame, results: DataFrame, calendar: DataFrame, stations: DataFrame) -> DataFrame:
+# Columns the wide fact carries beside the published ones, so analytics by
+# parameter or period need no second join of fact-sized tables.
+WIDE_FACT_EXTRAS = ("annee", "mois", "code_parametre", "limite_qualite_parametre")
+
+
+def fact_analyses(
+    samples: DataFrame, results: DataFrame, calendar: DataFrame, stations: DataFrame, wide: bool = False
+) -> DataFrame:
     """Measurement fact: every sample with each of its results.
 
     Work is done at sample grain before the one large join: the status, day
@@ -285,15 +292,17 @@ def fact_analyses(samples: DataFrame, results: DataFrame, calendar: DataFrame, s
     s = dedup_by_key(s, ["code_prelevement", "_day"], ["code_commune", "code_reseau", "statut_conformite", "conformite_bacterio"])
     ranges = validity_ranges(stations, ["code_commune", "code_reseau"], "debut_alim", "stations_id")
     s = asof_lookup(s, ranges, ["code_commune", "code_reseau"], "_day", "stations_id")
-    cal = F.broadcast(calendar.select(F.col("date").alias("_day"), "date_id"))
+    cal = F.broadcast(calendar.select(F.col("date").alias("_day"), "date_id", "annee", "mois"))
     s = s.join(cal, "_day", "inner")
     r = results.select(
         F.col("id_prelevement").alias("code_prelevement"),
         "parametres_id",
         parse_decimal("valeur_traduite").alias("resultat_numerique"),
+        "code_parametre",
+        "limite_qualite_parametre",
     )
     fact = s.join(r, "code_prelevement", "left")
-    return fact.select(*FACT_COLUMNS)
+    return fact.select(*FACT_COLUMNS, *(WIDE_FACT_EXTRAS if wide else ()))
 
 
 class FileStar:
@@ -334,6 +343,11 @@ class FileStar:
     def fact(self) -> DataFrame:
         return fact_analyses(self.silver_samples, self.silver_results, self.dim_time, self.dim_stations)
 
+    @cached_property
+    def wide_fact(self) -> DataFrame:
+        """The fact plus year, month, parameter code and limit text of each row."""
+        return fact_analyses(self.silver_samples, self.silver_results, self.dim_time, self.dim_stations, wide=True)
+
 
 def build_file_star(samples_feed: DataFrame, results_feed: DataFrame, stations_feed: DataFrame) -> FileStar:
     """The file chain over raw feeds; each table is planned when first used (no writes)."""

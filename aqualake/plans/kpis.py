@@ -25,9 +25,9 @@ ORDER BY t.annee ASC, nb_analyses DESC, s.nom_commune ASC NULLS LAST
 
 def analyses_by_year_commune(fact: DataFrame, stations: DataFrame, calendar: DataFrame) -> DataFrame:
     """Measurements per (year, commune name); rows without station or day drop out."""
-    joined = fact.join(stations.select("stations_id", "nom_commune"), "stations_id").join(
-        calendar.select("date_id", "annee"), "date_id"
-    )
+    joined = fact.join(stations.select("stations_id", "nom_commune"), "stations_id")
+    if "annee" not in joined.columns:
+        joined = joined.join(calendar.select("date_id", "annee"), "date_id")
     return (
         joined.groupBy("annee", "nom_commune")
         .agg(F.count(F.lit(1)).alias("nb_analyses"))
@@ -37,7 +37,7 @@ def analyses_by_year_commune(fact: DataFrame, stations: DataFrame, calendar: Dat
 
 def compliance_by_year(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per year: measurements, those whose bacteriological flag is ``C``, and the rate."""
-    joined = fact.join(calendar.select("date_id", "annee"), "date_id")
+    joined = fact if "annee" in fact.columns else fact.join(calendar.select("date_id", "annee"), "date_id")
     return conditional_rate(
         joined, ["annee"], F.col("conformite_bacterio") == "C", "total_analyses", "conformes", "taux_conformite"
     ).orderBy("annee")
