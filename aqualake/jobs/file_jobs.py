@@ -45,20 +45,17 @@ def bronze_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and deduplicate samples; write the silver sample table."""
-    df = fs.silver_samples(fs.bronze_samples(read_feed(spark, data_dir, "plv_samples")))
-    return store_for(spark, data_dir).write(df, "silver", "samples")
+    return store_for(spark, data_dir).write(file_star(spark, data_dir).silver_samples, "silver", "samples")
 
 
 def silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, deduplicate and number measurements; write the silver result table."""
-    df = fs.silver_results(fs.bronze_results(read_feed(spark, data_dir, "plv_results")))
-    return store_for(spark, data_dir).write(df, "silver", "results")
+    return store_for(spark, data_dir).write(file_star(spark, data_dir).silver_results, "silver", "results")
 
 
 def silver_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, deduplicate and number commune-network versions; write the silver station table."""
-    df = fs.silver_stations(fs.bronze_stations(read_feed(spark, data_dir, "udi_links")))
-    return store_for(spark, data_dir).write(df, "silver", "stations")
+    return store_for(spark, data_dir).write(file_star(spark, data_dir).silver_stations, "silver", "stations")
 
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def sequential_ids_input_order(spark: SparkSession, data_dir: str) -> DataFrame:
     The row index comes from the Parquet reader's metadata, so the ids do not
     depend on how files are split into tasks.
     """
-    samples = read_feed(spark, data_dir, "plv_samples")
+    samples = read_feed(spark, data_dir, "plv_samples", balance=False)
     cols = samples.columns
     located = samples.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     return surrogate_key(located, "line_id", ["_file", "_row"]).select("line_id", *cols)

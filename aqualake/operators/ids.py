@@ -65,6 +65,26 @@ def surrogate_key(
     return numbered.select(*ordered)
 
 
+def bounded_surrogate_key(
+    df: DataFrame,
+    id_col: str,
+    order_by: Sequence[str | Column],
+    nulls_first: bool = True,
+    first: bool = True,
+) -> DataFrame:
+    """Number rows 1..n in ``order_by`` order with one ordered window.
+
+    Only for tables whose size is bounded by a domain rather than by the data
+    (calendar days, commune-network links, the parameter catalogue): the
+    window runs in a single task, which is cheaper than the distributed
+    numbering for such tables and never grows with the measurements.
+    """
+    order = _order_columns(order_by, nulls_first)
+    numbered = df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    cols = [c for c in df.columns if c != id_col]
+    return numbered.select(*([id_col] + cols if first else cols + [id_col]))
+
+
 def sequential_id(df: DataFrame, id_col: str, order_by: Sequence[str | Column]) -> DataFrame:
     """Number rows 1..n in stored input order captured by ``order_by`` columns."""
     return surrogate_key(df, id_col, order_by, nulls_first=True)

@@ -21,7 +21,7 @@ from aqualake.functions.text import capitalize_words, clean_text, comma_to_dot,
 from aqualake.operators.aggregates import count_if
 from aqualake.operators.columns import clean_text_columns, drop_columns, drop_missing_required
 from aqualake.operators.dedup import dedup_by_key
-from aqualake.operators.ids import surrogate_key
+from aqualake.operators.ids import bounded_surrogate_key
 from aqualake.operators.joins import null_safe_lookup, orphan_count
 from aqualake.sources.api import RESULT_FIELDS
 
@@ -46,8 +46,12 @@ def bronze_parameters(results: DataFrame) -> DataFrame:
 
 
 def numbered_parameters(bronze: DataFrame) -> DataFrame:
-    """Definitions numbered 1..n in ascending order of the nine raw fields, nulls first."""
-    return surrogate_key(bronze, "parametres_id", list(PARAMETER_FIELDS))
+    """Definitions numbered 1..n in ascending order of the nine raw fields, nulls first.
+
+    Distinct definitions follow the parameter catalogue, not the results, so
+    the numbering is a single ordered window.
+    """
+    return bounded_surrogate_key(bronze, "parametres_id", list(PARAMETER_FIELDS))
 
 
 def tidy_parameters(numbered: DataFrame) -> DataFrame:
@@ -79,7 +83,8 @@ def silver_stations(communes: DataFrame) -> DataFrame:
     cols = ["code_commune", "nom_commune", "nom_quartier", "code_reseau", "nom_reseau", "annee", "debut_alim",
             "source_api", "page_api", "ingestion_timestamp"]
     out = dedup_by_key(out.select(*cols), ["code_commune", "code_reseau", "annee"])
-    return surrogate_key(out, "stations_id", ["code_commune", "code_reseau", "annee"])
+    # Commune-network records per year: bounded by the communes.
+    return bounded_surrogate_key(out, "stations_id", ["code_commune", "code_reseau", "annee"])
 
 
 SILVER_RESULT_COLUMNS = (
@@ -131,7 +136,7 @@ def dim_time(silver: DataFrame) -> DataFrame:
     """Calendar at day grain of the API sample times."""
     days = silver.where(F.col("date_prelevement").isNotNull()).select(utc_day("date_prelevement").alias("date")).distinct()
     days = days.withColumns(calendar_parts("date"))
-    return surrogate_key(days, "date_id", ["date"]).select("date_id", "date", "annee", "mois", "jour", "trimestre")
+    return bounded_surrogate_key(days, "date_id", ["date"]).select("date_id", "date", "annee", "mois", "jour", "trimestre")
 
 
 def fact_analyses(silver: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from aqualake.operators.columns import (
     require_columns,
 )
 from aqualake.operators.dedup import dedup_by_key
-from aqualake.operators.ids import surrogate_key
+from aqualake.operators.ids import bounded_surrogate_key, surrogate_key
 from aqualake.operators.joins import asof_lookup, validity_ranges
 from aqualake.sources.files import file_year
 
@@ -234,7 +234,8 @@ def silver_stations(bronze_df: DataFrame) -> DataFrame:
     out = drop_missing_required(out, STATIONS.required)
     out = out.select(*_output_order(out, STATIONS))
     out = dedup_by_key(out, STATIONS.key)
-    return surrogate_key(out, STATIONS.id_col, STATIONS.id_order)
+    # Links follow the number of communes, not of samples: a bounded table.
+    return bounded_surrogate_key(out, STATIONS.id_col, STATIONS.id_order)
 
 
 # --------------------------------------------------------------------------- gold
@@ -255,7 +256,8 @@ def dim_time(samples: DataFrame, ts_col: str = "date_prelevement") -> DataFrame:
     require_columns(samples, [ts_col], "dim_time")
     days = samples.where(F.col(ts_col).isNotNull()).select(utc_day(ts_col).alias("date")).distinct()
     days = days.withColumns(calendar_parts("date"))
-    return surrogate_key(days, "date_id", ["date"]).select("date_id", "date", "annee", "mois", "jour", "trimestre")
+    # One row per observed day: bounded by the calendar.
+    return bounded_surrogate_key(days, "date_id", ["date"]).select("date_id", "date", "annee", "mois", "jour", "trimestre")
 
 
 FACT_COLUMNS = (

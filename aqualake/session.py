@@ -68,6 +68,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str):
-    """Read one input table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_feed(spark: SparkSession, data_dir: str, name: str, balance: bool = True):
+    """Read one input table stored as ``<data_dir>/<name>.parquet``.
+
+    A Parquet row group is never split, so a table held in a few row groups
+    arrives in a few partitions and would run its cleaning in a few tasks.
+    With ``balance`` such an input is spread over the cluster's default
+    parallelism; a large input (more partitions than that) is left as read.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if balance:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
