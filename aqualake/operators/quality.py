@@ -21,13 +21,14 @@ REPORT_SCHEMA = "table_name string, check_name string, column_name string, obser
 
 @dataclass(frozen=True)
 class Rule:
-    """One check. ``kind`` is row_count, not_null, in_set or date."""
+    """One check. ``kind`` is row_count, not_null, in_set, date or no_duplicates."""
 
     kind: str
     column: str | None = None
     allowed: tuple[str, ...] = field(default_factory=tuple)
     min_rows: int = 1
     severity: str = "error"
+    subset: tuple[str, ...] = field(default_factory=tuple)
 
 
 def row_count(min_rows: int = 1) -> Rule:
@@ -43,9 +44,24 @@ def in_set(column: str, allowed: Sequence[str | None]) -> Rule:
     return Rule("in_set", column, tuple(a for a in allowed if a is not None))
 
 
+def date_values(column: str) -> Rule:
+    """Non-null values that are not a ``yyyy-MM-dd[ HH:mm:ss]`` calendar day."""
+    return Rule("date", column)
+
+
+def no_duplicates(subset: Sequence[str] = ()) -> Rule:
+    """Surplus repeated rows (over ``subset``, or whole rows); a warning only."""
+    return Rule("no_duplicates", ",".join(subset) or None, severity="warning", subset=tuple(subset))
+
+
 def _observed(rule: Rule, df: DataFrame) -> Column | None:
     if rule.kind == "row_count":
         return F.count(F.lit(1)).cast("long")
+    if rule.kind == "no_duplicates":
+        cols = list(rule.subset) or df.columns
+        if any(c not in df.columns for c in cols):
+            return None
+        return (F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(c) for c in cols]))).cast("long")
     if rule.column not in df.columns:
         return None
     c = F.col(rule.column)
@@ -53,6 +69,11 @@ def _observed(rule: Rule, df: DataFrame) -> Column | None:
         return count_if(c.isNull())
     if rule.kind == "in_set":
         return count_if(c.isNotNull() & ~c.isin(*rule.allowed))
+    if rule.kind == "date":
+        from aqualake.functions.dates import parse_day_or_day_time
+        from aqualake.functions.text import strip_whitespace
+
+        return count_if(c.isNotNull() & parse_day_or_day_time(strip_whitespace(c)).isNull())
     raise ValueError(f"unknown rule kind {rule.kind}")
 
 
@@ -83,6 +104,9 @@ def evaluate_rules(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> Dat
         elif rule.kind == "row_count":
             passed = observed >= F.lit(rule.min_rows)
             severity = F.lit(rule.severity)
+        elif rule.kind == "no_duplicates" and not rule.subset:
+            passed = observed == F.lit(0)
+            severity = F.lit(rule.severity)
         else:
             passed = observed == F.lit(0)
             severity = F.lit(rule.severity)

@@ -16,8 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from aqualake.operators.quality import enforce
 from aqualake.plans import file_star as fs
 from aqualake.plans.quality_rules import silver_quality_report
+from aqualake.sources.files import csv_glob_scan
 from aqualake.sources.tables import LayerStore
 
+# File name patterns of the three yearly extracts.
+SAMPLE_FILES = "DIS_PLV_*.txt"
+RESULT_FILES = "DIS_RESULT_*.txt"
+STATION_FILES = "DIS_COM_UDI_*.txt"
+
+
+def extract_feeds(spark: SparkSession, raw_dir: str, sep: str = ",") -> dict[str, DataFrame]:
+    """Scan the yearly extracts of ``raw_dir`` as text, bound by column name, with lineage.
+
+    Sample files may hold quoted multi-line conclusions, so they are read
+    with multi-line parsing (one task per file); the result and station
+    files are split normally.
+    """
+    root = raw_dir.rstrip("/")
+    return {
+        "samples": csv_glob_scan(spark, f"{root}/{SAMPLE_FILES}", sep=sep, multiline=True),
+        "results": csv_glob_scan(spark, f"{root}/{RESULT_FILES}", sep=sep),
+        "stations": csv_glob_scan(spark, f"{root}/{STATION_FILES}", sep=sep),
+    }
+
 STAGES = (
     "bronze_samples", "bronze_results", "bronze_stations",
     "silver_samples", "silver_results", "silver_stations",

@@ -145,3 +145,25 @@ def test_star_invariants_on_tables(spark, small_dir):
 def test_queries_on_odd_rows(spark, odd_dir, name):
     job = getattr(file_jobs, name, None) or getattr(analytics_jobs, name)
     assert job(spark, odd_dir).count() >= 0
+
+
+def test_chain_from_yearly_text_extracts(spark, small_dir, scratch_dir):
+    import os
+
+    from aqualake.plans.file_run import extract_feeds
+    from aqualake.sources.files import write_delimited
+
+    # Write each feed as yearly comma-separated files named after their source file.
+    for table in ("plv_samples", "plv_results", "udi_links"):
+        feed = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+        for (name,) in feed.select("source_file").distinct().collect():
+            part = feed.where(F.col("source_file") == name).drop("source_file").coalesce(1)
+            write_delimited(part, os.path.join(scratch_dir, "parts", name), sep=",")
+            (produced,) = [f for f in os.listdir(os.path.join(scratch_dir, "parts", name)) if f.endswith(".csv")]
+            os.link(os.path.join(scratch_dir, "parts", name, produced), os.path.join(scratch_dir, name))
+    feeds = extract_feeds(spark, scratch_dir)
+    from_text = fs.build_file_star(feeds["samples"], feeds["results"], feeds["stations"])
+    from_tables = file_star(spark, small_dir)
+    a = sorted(map(tuple, kpis.compliance_by_year(from_text.fact, from_text.dim_time).collect()))
+    b = sorted(map(tuple, kpis.compliance_by_year(from_tables.fact, from_tables.dim_time).collect()))
+    assert a == b

@@ -83,3 +83,17 @@ def test_quality_rules_on_empty_table(spark):
     df = spark.createDataFrame([], "flag string")
     report = evaluate_rules(df, "t", [row_count(1), in_set("flag", ["C"])]).collect()
     assert [(r["observed"], r["passed"]) for r in report] == [(0, False), (0, True)]
+
+
+def test_duplicate_and_date_rules_in_one_scan(spark):
+    from aqualake.operators.quality import date_values, no_duplicates
+
+    df = spark.createDataFrame(
+        [("a", "2024-02-30"), ("a", "2024-02-29"), ("a", "2024-02-29"), ("b", None), ("c", " 2024-01-01 ")], "k string, d string"
+    )
+    rows = {r["check_name"]: r for r in evaluate_rules(df, "t", [no_duplicates(), no_duplicates(["k"]), date_values("d")]).collect()}
+    assert rows["date"]["observed"] == 1 and rows["date"]["severity"] == "error"
+    report = evaluate_rules(df, "t", [no_duplicates(["k"])]).first()
+    assert (report["observed"], report["severity"], report["column_name"]) == (2, "warning", "k")
+    whole = evaluate_rules(df, "t", [no_duplicates()]).first()
+    assert whole["observed"] == 1 and not whole["passed"]
