@@ -210,11 +210,13 @@ FROM (SELECT t.annee, t.mois, COUNT(*) AS nb_mesures, count_if(f.statut_conformi
       FROM api_fact f JOIN api_dim_temps t ON f.date_id = t.date_id GROUP BY 1, 2)"""
 
 _AUDIT = ("source_api", "page_api", "ingestion_timestamp", "periode_debut", "periode_fin")
+_LEADING = ("code_prelevement", "code_parametre", "reference_analyse", "date_prelevement", "resultat_numerique",
+            "code_commune", "reseaux", "conformite_limites_bact_prelevement")
 API_RESULTS_DEDUP_SQL = f"""
-SELECT {", ".join(RESULT_FIELDS)},
+SELECT {", ".join(_LEADING)},
        {", ".join(f"arg_min({a}, (ingestion_timestamp, page_api, periode_debut, source_api, periode_fin)) AS {a}" for a in _AUDIT)},
-       COUNT(*) AS nb_chargements
-FROM landed_results GROUP BY ALL"""
+       COUNT(*) AS nb_chargements, {", ".join(f for f in RESULT_FIELDS if f not in _LEADING)}
+FROM landed_results GROUP BY {", ".join(RESULT_FIELDS)}"""
 
 FILE_API_SAMPLE_RECONCILIATION_SQL = f"""WITH {SILVER_SAMPLES_CTE}, {SILVER_API_RESULTS_CTE},
 f AS (SELECT upper(trim(code_commune, ' ')) AS code_commune, month(date_prelevement) AS mois, COUNT(DISTINCT id_prelevement) AS n

@@ -167,6 +167,11 @@ def compliance_by_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 AUDIT_FIELDS = ("source_api", "page_api", "ingestion_timestamp", "periode_debut", "periode_fin")
+# Record fields shown first in the deduplicated output; the other record fields follow the audit columns.
+DEDUP_LEADING_FIELDS = (
+    "code_prelevement", "code_parametre", "reference_analyse", "date_prelevement", "resultat_numerique",
+    "code_commune", "reseaux", "conformite_limites_bact_prelevement",
+)
 
 
 def dedup_loaded_results(results: DataFrame) -> DataFrame:
@@ -177,7 +182,10 @@ def dedup_loaded_results(results: DataFrame) -> DataFrame:
     """
     earliest = F.min(F.struct("ingestion_timestamp", "page_api", "periode_debut", "source_api", "periode_fin"))
     grouped = results.groupBy(*RESULT_FIELDS).agg(earliest.alias("_e"), F.count(F.lit(1)).alias("nb_chargements"))
-    return grouped.select(*RESULT_FIELDS, *[F.col(f"_e.{c}").alias(c) for c in AUDIT_FIELDS], "nb_chargements")
+    rest = [f for f in RESULT_FIELDS if f not in DEDUP_LEADING_FIELDS]
+    return grouped.select(
+        *DEDUP_LEADING_FIELDS, *[F.col(f"_e.{c}").alias(c) for c in AUDIT_FIELDS], "nb_chargements", *rest
+    )
 
 
 def sample_reconciliation(file_samples: DataFrame, api_results: DataFrame, year: int = 2024) -> DataFrame:
