@@ -62,3 +62,37 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "code_commune string, code_reseau string")
     got = {r[0]: r[1] for r in bipartite_components(df, "code_commune", "code_reseau").collect()}
     assert got == brute_components(edges)
+
+
+def test_estimates_on_tables_against_exact(spark, small_dir):
+    import os
+
+    from aqualake.jobs import analytics_jobs
+    from aqualake.jobs.common import file_star
+    from aqualake.functions.numbers import parse_decimal
+
+    got = {r[0]: r[1] for r in analytics_jobs.approx_distinct_samples_by_department(spark, small_dir).collect()}
+    raw = spark.read.parquet(os.path.join(small_dir, "plv_results.parquet"))
+    from aqualake.functions.text import clean_text
+
+    exact = {r[0]: r[1] for r in raw.select(
+        F.upper(clean_text("cddept")).alias("d"), F.upper(clean_text("referenceprel")).alias("p")
+    ).where("p is not null").groupBy("d").agg(F.count_distinct("p")).collect()}
+    assert set(got) == set(exact)
+    errors = [abs(got[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errors) <= 0.10 and sum(errors) / len(errors) <= 0.03
+
+    quantiles = {r["code_parametre"]: r for r in analytics_jobs.approx_value_quantiles_by_parameter(spark, small_dir).collect()}
+    values = {}
+    for r in file_star(spark, small_dir).silver_results.select("code_parametre", parse_decimal("valeur_traduite").alias("v")).collect():
+        if r["v"] is not None:
+            values.setdefault(r["code_parametre"], []).append(r["v"])
+    assert set(quantiles) == set(values)
+    for code, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert quantiles[code]["nb_valeurs"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = quantiles[code][col]
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks), (code, q)
