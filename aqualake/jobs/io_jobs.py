@@ -19,7 +19,8 @@ def semicolon_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sample feed as semicolon-separated text with a header and read it back as text."""
     samples = read_feed(spark, data_dir, "plv_samples")
     path = store_for(spark, data_dir).path("export", "plv_samples_csv")
-    write_delimited(samples, path, sep=";")
+    # The export folder belongs to this job's layer store and is replaced on each run.
+    write_delimited(samples, path, sep=";", mode="overwrite")
     return read_delimited(spark, path, sep=";", schema=samples.schema)
 
 
@@ -70,7 +71,7 @@ def kpi_sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in tables.items():
         written = store.write(df, "gold_sql", name)
         path = store.path("gold_csv", name)
-        write_delimited(written, path, sep=";")
+        write_delimited(written, path, sep=";", mode="overwrite")
         views[name] = read_delimited(spark, path, sep=";", schema=written.schema)
     return sql_over_views(spark, views, kpis.ANALYSES_BY_YEAR_COMMUNE_SQL)
 

@@ -88,15 +88,16 @@ def csv_glob_scan(
     return union_by_name(frames)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "errorifexists") -> None:
     """Write text columns as delimited files with a header, keeping values as they are.
 
     Whitespace is preserved (both ``ignore*WhiteSpace`` options off) and fields
     holding the separator, a quote or a line break are quoted with doubled
     quotes. Null and the empty string are both written as an empty field.
+    An existing folder is an error unless ``mode`` says otherwise.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", "true")
         .option("sep", sep)
         .option("quote", '"')

@@ -46,9 +46,9 @@ class LayerStore:
         return fs.exists(hadoop_path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Overwrite a Parquet table folder."""
-    writer = df.write.mode("overwrite")
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a Parquet table folder; an existing folder is an error unless ``mode`` says otherwise."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
