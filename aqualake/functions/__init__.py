@@ -5,6 +5,7 @@ from aqualake.functions.dates import (
     parse_day,
     parse_day_or_day_time,
     parse_iso_date_time,
+    parse_timestamp,
     utc_day,
 )
 from aqualake.functions.nested import first_network_code, parse_network_list
@@ -34,6 +35,7 @@ __all__ = [
     "parse_integer",
     "parse_iso_date_time",
     "parse_network_list",
+    "parse_timestamp",
     "percent_half_up",
     "strip_whitespace",
     "titlecase_letter_runs",

@@ -67,3 +67,15 @@ def calendar_parts(c: Column | str) -> dict[str, Column]:
         "jour": F.dayofmonth(col),
         "trimestre": F.quarter(col),
     }
+
+
+def parse_timestamp(c: Column | str, formats: list[str] | None = None) -> Column:
+    """Parse with the first of ``formats`` that fits (Spark datetime patterns), else null.
+
+    Without formats, ISO date-times are read as UTC. Patterns are read in the
+    session time zone, which :func:`aqualake.session.build_session` sets to UTC.
+    """
+    col = _col(c)
+    if not formats:
+        return parse_iso_date_time(col)
+    return F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats])

@@ -77,7 +77,10 @@ def kpi_sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_sql_over_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same KPI SQL over the Parquet form of the gold star written by :func:`kpi_sql_over_star`."""
+    """The same KPI SQL over the Parquet form of the gold star (written first when missing)."""
     store = store_for(spark, data_dir)
-    views = {name: store.read("gold_sql", name) for name in ("fact_analyses", "dim_stations", "dim_parametres", "dim_temps")}
+    names = ("fact_analyses", "dim_stations", "dim_parametres", "dim_temps")
+    if not all(store.exists("gold_sql", name) for name in names):
+        kpi_sql_over_star(spark, data_dir)
+    views = {name: store.read("gold_sql", name) for name in names}
     return sql_over_views(spark, views, kpis.ANALYSES_BY_YEAR_COMMUNE_SQL)

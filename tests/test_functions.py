@@ -102,3 +102,12 @@ def test_first_network_code(spark):
     # Network lists as the API lands them (Python literal quoting) and in JSON.
     values = ["[{'code': '1', 'nom': \"L'EAU\"}]", '[{"code": "2", "nom": "X"}, {"code": "3", "nom": "Y"}]', "[]", "garbage", None]
     assert one_col(spark, values, first_network_code) == ["1", "2", None, None, None]
+
+
+def test_parse_timestamp_with_formats(spark):
+    from aqualake.functions import parse_timestamp
+
+    values = ["01/03/2024 10:00", "2024-03-01T10:00:00Z", "junk"]
+    got = one_col(spark, values, lambda c: F.unix_seconds(parse_timestamp(c, ["dd/MM/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss'Z'"])))
+    assert got == [1709287200, 1709287200, None]
+    assert one_col(spark, ["2024-03-01 10:00:00"], lambda c: F.unix_seconds(parse_timestamp(c))) == [1709287200]
