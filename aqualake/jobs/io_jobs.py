@@ -49,9 +49,10 @@ def titlecase_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stations_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of commune-network supply versions with first and last year seen."""
-    years = history.station_version_years(fs.bronze_stations(read_feed(spark, data_dir, "udi_links")))
-    merged = history.merge_station_years(None, years)
-    return store_for(spark, data_dir).write(history.station_history(merged), "silver", "stations_history")
+    bronze = fs.bronze_stations(read_feed(spark, data_dir, "udi_links"))
+    merged = history.merge_station_years(None, history.station_version_years(bronze))
+    latest = history.latest_file_year(bronze)
+    return store_for(spark, data_dir).write(history.station_history(merged, latest), "silver", "stations_history")
 
 
 def kpi_sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,16 +33,24 @@ def merge_station_years(history: DataFrame | None, batch: DataFrame) -> DataFram
     return batch if history is None else history.unionByName(batch).distinct()
 
 
-def station_history(version_years: DataFrame) -> DataFrame:
+def latest_file_year(bronze_stations: DataFrame) -> int | None:
+    """The largest four-digit file year of the whole feed (one number)."""
+    years = bronze_stations.where(F.col("annee_fichier").rlike("^[0-9]{4}$"))
+    return years.agg(F.max(F.col("annee_fichier").cast("int"))).first()[0]
+
+
+def station_history(version_years: DataFrame, latest: int | None = None) -> DataFrame:
     """One row per version: first and last year seen, distinct years, and whether
-    it is still listed in the latest file year of the feed."""
+    it is still listed in the latest file year of the feed (``latest``, by
+    default the latest year among the versions)."""
     per_version = version_years.groupBy(*STATION_VERSION_KEY).agg(
         F.min("annee").alias("premiere_annee"),
         F.max("annee").alias("derniere_annee"),
         F.count(F.lit(1)).alias("nb_annees"),
     )
     # The latest file year is one number: compute it once and inline it.
-    latest = version_years.agg(F.max("annee")).first()[0]
+    if latest is None:
+        latest = version_years.agg(F.max("annee")).first()[0]
     return per_version.select(
         *STATION_VERSION_KEY,
         "premiere_annee",

@@ -379,7 +379,7 @@ STATIONS_HISTORY_MERGE_SQL = f"""WITH cleaned AS (
          CAST({FILE_YEAR} AS INTEGER) AS annee
   FROM udi_links WHERE regexp_full_match({FILE_YEAR}, '[0-9]{{4}}'))
 SELECT code_commune, code_reseau, debut_alim, MIN(annee) AS premiere_annee, MAX(annee) AS derniere_annee,
-       COUNT(DISTINCT annee) AS nb_annees, MAX(annee) = (SELECT MAX(annee) FROM cleaned WHERE code_commune IS NOT NULL AND code_reseau IS NOT NULL) AS actif
+       COUNT(DISTINCT annee) AS nb_annees, MAX(annee) = (SELECT MAX(annee) FROM cleaned) AS actif
 FROM cleaned WHERE code_commune IS NOT NULL AND code_reseau IS NOT NULL GROUP BY 1, 2, 3"""
 
 
