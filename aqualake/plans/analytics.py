@@ -7,7 +7,7 @@ combined map-side and no group ever has to hold its distinct values at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqualake.functions.dates import utc_day
@@ -35,7 +35,7 @@ def _with_parameter(fact: DataFrame, parameters: DataFrame, cols=("code_parametr
     return fact.join(parameters.select("parametres_id", *cols), "parametres_id")
 
 
-def _flag(predicate) -> F.Column:
+def _flag(predicate: Column) -> Column:
     return F.max(F.coalesce(predicate, F.lit(False)).cast("int"))
 
 

@@ -9,7 +9,7 @@ statement here.
 
 from __future__ import annotations
 
-from aqualake.plans.star_sql import SILVER_SAMPLES_CTE, WS_CLASS, _count_true, clean, decimal, words
+from aqualake.plans.star_sql import SILVER_SAMPLES_CTE, _count_true, clean, decimal, words
 
 RESULT_FIELDS = (
     "code_departement", "nom_departement", "code_prelevement", "code_parametre", "code_parametre_se",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqualake.operators.columns import union_by_name
@@ -19,7 +19,7 @@ from aqualake.operators.columns import union_by_name
 FILE_YEAR_PATTERN = "_([0-9]{4})\\.txt$"
 
 
-def file_year(c) -> F.Column:
+def file_year(c: Column | str) -> Column:
     """Four-digit year of a file name ending in ``_DDDD.txt``, else the empty string."""
     col = F.col(c) if isinstance(c, str) else c
     return F.regexp_extract(col, FILE_YEAR_PATTERN, 1)
