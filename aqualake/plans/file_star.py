@@ -281,7 +281,8 @@ def fact_analyses(
     several networks keeps its lowest (commune, network) row. That is the
     fact's (sample, measurement, day) dedup, done where the rows are few. The
     station lookup is an as-of join on validity ranges; the calendar is
-    bounded by the number of days and is broadcast.
+    bounded by the number of days and is broadcast. With ``wide`` the rows
+    also carry year, month, parameter code and limit text.
     """
     s = samples.select(
         F.col("id_prelevement").alias("code_prelevement"),
@@ -303,7 +304,19 @@ def fact_analyses(
         "code_parametre",
         "limite_qualite_parametre",
     )
-    fact = s.join(r, "code_prelevement", "left")
+    # A left join would let adaptive execution split hot keys on the sample
+    # side only. An inner join (either side can be split) plus the samples
+    # without any result (an anti-join against distinct result ids, combined
+    # map-side) gives the same rows with no task holding a hot sample's results.
+    matched = s.join(r, "code_prelevement", "inner")
+    unmatched = s.join(r.select("code_prelevement").distinct(), "code_prelevement", "left_anti").select(
+        *s.columns,
+        F.lit(None).cast("long").alias("parametres_id"),
+        F.lit(None).cast("double").alias("resultat_numerique"),
+        F.lit(None).cast("string").alias("code_parametre"),
+        F.lit(None).cast("string").alias("limite_qualite_parametre"),
+    )
+    fact = matched.unionByName(unmatched)
     return fact.select(*FACT_COLUMNS, *(WIDE_FACT_EXTRAS if wide else ()))
 
 

@@ -167,3 +167,14 @@ def test_chain_from_yearly_text_extracts(spark, small_dir, scratch_dir):
     a = sorted(map(tuple, kpis.compliance_by_year(from_text.fact, from_text.dim_time).collect()))
     b = sorted(map(tuple, kpis.compliance_by_year(from_tables.fact, from_tables.dim_time).collect()))
     assert a == b
+
+
+def test_fact_with_a_hot_sample_keeps_every_result(spark):
+    samples = [{"referenceprel": "HOT", "cdreseau": "R1", "inseecommuneprinc": "C1", "dateprel": "2024-01-01"},
+               {"referenceprel": "LONE", "cdreseau": "R1", "inseecommuneprinc": "C1", "dateprel": "2024-01-02"}]
+    results = [{"referenceprel": "HOT", "cdparametre": str(1000 + i % 50), "referenceanl": f"A{i}"} for i in range(600)]
+    results += [{"referenceprel": "GONE", "cdparametre": "1", "referenceanl": "A"}]
+    star = build(spark, samples, results, [{"inseecommune": "C1", "cdreseau": "R1", "debutalim": "2000-01-01"}])
+    counts = {r[0]: r[1] for r in star.fact.groupBy("code_prelevement").count().collect()}
+    assert counts == {"HOT": 600, "LONE": 1}
+    assert star.fact.where("code_prelevement = 'LONE' and parametres_id is null").count() == 1
