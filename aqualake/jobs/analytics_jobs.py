@@ -161,3 +161,8 @@ def noncompliance_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score 2024 samples with the learned risk of bacteriological non-compliance."""
     star = file_star(spark, data_dir)
     return risk.train_and_score(risk.risk_features(star.silver_samples, star.silver_stations), 2024)
+
+
+def parameter_limit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters whose usual quality limit changes between consecutive file years."""
+    return analytics.parameter_limit_changes(file_star(spark, data_dir).silver_results)

@@ -269,3 +269,33 @@ def latest_status_by_commune(samples: DataFrame) -> DataFrame:
         compliance_status("_l.conformite_bacterio", "_l.conformite_chimique").alias("statut_conformite"),
         "nb_prelevements_commune",
     )
+
+
+def parameter_limit_changes(results: DataFrame) -> DataFrame:
+    """Parameters whose usual quality limit changes from one file year to the next.
+
+    Per (parameter code, four-digit file year) the usual limit is the most
+    frequent non-null limit text (ties: smallest text). A row is returned for
+    every year whose usual limit differs from the previous year's that has
+    one. The year table is bounded by parameters times years, so the window
+    over a parameter's years is small.
+    """
+    limited = results.where(F.col("annee_fichier").rlike("^[0-9]{4}$") & F.col("limite_qualite_parametre").isNotNull())
+    counts = limited.groupBy("code_parametre", "annee_fichier", "limite_qualite_parametre").agg(F.count(F.lit(1)).alias("_n"))
+    usual = counts.groupBy("code_parametre", "annee_fichier").agg(
+        F.min(F.struct((-F.col("_n")).alias("k"), F.col("limite_qualite_parametre").alias("v"))).alias("_b")
+    )
+    by_year = Window.partitionBy("code_parametre").orderBy("annee")
+    years = usual.select(
+        "code_parametre",
+        F.col("annee_fichier").cast("int").alias("annee"),
+        F.col("_b.v").alias("limite_qualite_parametre"),
+    ).withColumns(
+        {
+            "annee_precedente": F.lag("annee").over(by_year),
+            "limite_precedente": F.lag("limite_qualite_parametre").over(by_year),
+        }
+    )
+    return years.where(
+        F.col("limite_precedente").isNotNull() & (F.col("limite_precedente") != F.col("limite_qualite_parametre"))
+    ).select("code_parametre", "annee_precedente", "limite_precedente", "annee", "limite_qualite_parametre")

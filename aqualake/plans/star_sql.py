@@ -407,3 +407,17 @@ def _count_true(sql: str) -> str:
 
 for _name in [n for n in list(globals()) if n.endswith("_SQL")]:
     globals()[_name] = _count_true(globals()[_name])
+
+PARAMETER_LIMIT_CHANGES_SQL = _count_true(f"""WITH {SILVER_RESULTS_CTE},
+usual AS (
+  SELECT code_parametre, CAST(annee_fichier AS INTEGER) AS annee,
+         arg_min(limite_qualite_parametre, (-n, limite_qualite_parametre)) AS limite_qualite_parametre
+  FROM (SELECT code_parametre, annee_fichier, limite_qualite_parametre, COUNT(*) AS n FROM silver_results
+        WHERE regexp_full_match(annee_fichier, '[0-9]{{4}}') AND limite_qualite_parametre IS NOT NULL GROUP BY 1, 2, 3)
+  GROUP BY 1, 2
+)
+SELECT code_parametre, annee_precedente, limite_precedente, annee, limite_qualite_parametre FROM (
+  SELECT *, lag(annee) OVER (PARTITION BY code_parametre ORDER BY annee) AS annee_precedente,
+            lag(limite_qualite_parametre) OVER (PARTITION BY code_parametre ORDER BY annee) AS limite_precedente
+  FROM usual)
+WHERE limite_precedente IS NOT NULL AND limite_precedente <> limite_qualite_parametre""")

@@ -178,3 +178,13 @@ def test_fact_with_a_hot_sample_keeps_every_result(spark):
     counts = {r[0]: r[1] for r in star.fact.groupBy("code_prelevement").count().collect()}
     assert counts == {"HOT": 600, "LONE": 1}
     assert star.fact.where("code_prelevement = 'LONE' and parametres_id is null").count() == 1
+
+
+def test_parameter_limit_changes_between_years(spark):
+    from aqualake.plans import analytics
+
+    rows = [("1340", "2022", "<=50 mg/l")] * 3 + [("1340", "2022", "<=40 mg/l")] + [("1340", "2023", "<=50 mg/l")] + \
+        [("1340", "2024", "<=40 mg/l"), ("1340", "2024", "<=40 mg/l"), ("1340", "", "<=10 mg/l"), ("1350", "2024", None)]
+    df = spark.createDataFrame(rows, "code_parametre string, annee_fichier string, limite_qualite_parametre string")
+    got = [tuple(r) for r in analytics.parameter_limit_changes(df).collect()]
+    assert got == [("1340", 2023, "<=50 mg/l", 2024, "<=40 mg/l")]
