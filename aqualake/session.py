@@ -82,3 +82,17 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, balance: bool = Tru
         if df.rdd.getNumPartitions() < target:
             df = df.repartition(target)
     return df
+
+
+def ship_package_code() -> None:
+    """Let Python workers run this package's functions without it being installed.
+
+    Functions and classes of the package are then serialised by value with the
+    task (cloudpickle's pickle-by-value registration), so executors need only
+    PySpark and pandas. Installing the package on the cluster works as well.
+    """
+    from pyspark import cloudpickle
+
+    import aqualake
+
+    cloudpickle.register_pickle_by_value(aqualake)

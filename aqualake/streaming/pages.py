@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from aqualake.session import ship_package_code
 from aqualake.sources.api import (
     ACCEPTED_STATUSES,
     MAX_ATTEMPTS,
@@ -87,6 +88,7 @@ def walk_request_pages(
 
 def accepted_pages_stream(responses: DataFrame) -> DataFrame:
     """Stream of accepted result pages (one row per page) from a stream of responses."""
+    ship_package_code()
     prepared = responses.where(F.col("endpoint") == RESULTS_ENDPOINT).select(
         "request_id",
         "page",
