@@ -57,7 +57,7 @@ def brute_components(edges):
 def test_components_match_union_find(spark):
     random.seed(11)
     # A long chain (worst case for propagation) plus random links.
-    edges = [(f"c{i:03d}", f"r{i}") for i in range(30)] + [(f"c{i + 1:03d}", f"r{i}") for i in range(29)]
+    edges = [(f"c{i:03d}", f"r{i}") for i in range(200)] + [(f"c{i + 1:03d}", f"r{i}") for i in range(199)]
     edges += [(f"c{random.randint(100, 160)}", f"r{random.randint(100, 130)}") for _ in range(60)]
     df = spark.createDataFrame(edges, "code_commune string, code_reseau string")
     got = {r[0]: r[1] for r in bipartite_components(df, "code_commune", "code_reseau").collect()}
