@@ -8,6 +8,7 @@ already landed in bronze: ``landed_results`` and ``landed_communes``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqualake.jobs.common import file_star, landed_star, store_for
 from aqualake.plans import api_star as api
@@ -20,16 +21,32 @@ def _landed_star(spark: SparkSession, data_dir: str) -> api.ApiStar:
     return landed_star(spark, data_dir)
 
 
+def _report_failures(spark: SparkSession, data_dir: str, responses: DataFrame, endpoint: str) -> None:
+    """Write the requests of ``endpoint`` that failed, with page, attempts and last status."""
+    audit = pages.fetch_audit(responses).where((F.col("endpoint") == endpoint) & (F.col("issue") == "echec"))
+    store_for(spark, data_dir).write(audit, "bronze_api", f"{endpoint}_failed_requests")
+
+
 def api_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load commune-network records from the page responses (attempt 1, no retry) into bronze."""
-    df = pages.load_stations(read_feed(spark, data_dir, "page_responses"))
-    return store_for(spark, data_dir).write(df, "bronze_api", "communes_udi")
+    """Load commune-network records from the page responses (attempt 1, no retry) into bronze.
+
+    The bronze table is replaced whole; failed requests are written beside it.
+    """
+    responses = read_feed(spark, data_dir, "page_responses")
+    _report_failures(spark, data_dir, responses, pages.STATIONS_ENDPOINT)
+    return store_for(spark, data_dir).write(pages.load_stations(responses), "bronze_api", "communes_udi")
 
 
 def api_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load result records from the page responses (with retries) into bronze."""
-    df = pages.load_results(read_feed(spark, data_dir, "page_responses"))
-    return store_for(spark, data_dir).write(df, "bronze_api", "resultats_dis")
+    """Load result records from the page responses (with retries) into bronze.
+
+    All windows of the load land in one write that replaces the table (the
+    same end state as dropping it and appending page by page); failed
+    requests are written beside it.
+    """
+    responses = read_feed(spark, data_dir, "page_responses")
+    _report_failures(spark, data_dir, responses, pages.RESULTS_ENDPOINT)
+    return store_for(spark, data_dir).write(pages.load_results(responses), "bronze_api", "resultats_dis")
 
 
 def api_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
