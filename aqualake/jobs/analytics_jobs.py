@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aqualake.jobs.common import file_feeds, file_star, store_for
-from aqualake.plans import analytics, checks, estimates, risk
+from aqualake.plans import analytics, checks, estimates, risk, streaks
 from aqualake.session import read_feed
 
 
@@ -166,3 +166,8 @@ def noncompliance_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_limit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameters whose usual quality limit changes between consecutive file years."""
     return analytics.parameter_limit_changes(file_star(spark, data_dir).silver_results)
+
+
+def network_compliance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive non-compliant samples per network, and the open run."""
+    return streaks.network_compliance_streaks(file_star(spark, data_dir).silver_samples)
