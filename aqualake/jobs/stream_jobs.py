@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from aqualake.session import dataset_root
 from aqualake.streaming import pages, status
 
+# Version of the streams' state layout: a change to a stateful operator's
+# state gets new checkpoint folders instead of resuming an incompatible one.
+STATE_LAYOUT = "v1"
+
+
+def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{dataset_root(spark, data_dir)}/streams/{STATE_LAYOUT}/{name}"
+
 
 def _feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -20,7 +28,7 @@ def _feed_path(data_dir: str, name: str) -> str:
 
 def stream_api_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest page responses continuously into the bronze result table."""
-    root = dataset_root(spark, data_dir) + "/streams/results_ingest"
+    root = _stream_root(spark, data_dir, "results_ingest")
     return pages.ingest_responses(
         spark, data_dir, f"{root}/sink", f"{root}/checkpoint", file_filter="page_responses.parquet"
     )
@@ -38,7 +46,7 @@ def _landed_stream(spark: SparkSession, data_dir: str):
 
 def stream_daily_api_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day counts of API samples by final compliance status."""
-    root = dataset_root(spark, data_dir) + "/streams/daily_status"
+    root = _stream_root(spark, data_dir, "daily_status")
     flags = status.sample_day_flags(_landed_stream(spark, data_dir))
     status.write_change_log(flags, f"{root}/log", f"{root}/checkpoint")
     latest = status.latest_versions(spark, f"{root}/log", ["code_prelevement", "jour"], flags.schema)
@@ -47,7 +55,7 @@ def stream_daily_api_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_noncompliance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per API sample with a non-compliant result, with its details so far."""
-    root = dataset_root(spark, data_dir) + "/streams/alerts"
+    root = _stream_root(spark, data_dir, "alerts")
     alerts = status.noncompliance_alerts(_landed_stream(spark, data_dir))
     status.write_change_log(alerts, f"{root}/log", f"{root}/checkpoint")
     latest = status.latest_versions(spark, f"{root}/log", ["code_prelevement"], alerts.schema)

@@ -229,3 +229,27 @@ FROM f FULL OUTER JOIN a ON f.code_commune = a.code_commune AND f.mois = a.mois"
 
 for _name in [n for n in list(globals()) if n.endswith("_SQL")]:
     globals()[_name] = _count_true(globals()[_name])
+
+_STREAM_ROWS = f"""
+rows AS (
+  SELECT {clean('code_prelevement')} AS code_prelevement, {clean('code_commune')} AS code_commune,
+         {_iso(clean('date_prelevement'))} AS date_prelevement, ingestion_timestamp,
+         {" OR ".join(f"{clean(f)} = 'N'" for f in FLAGS)} AS any_n,
+         {" OR ".join(f"{clean(f)} = 'C'" for f in FLAGS)} AS any_c
+  FROM landed_results
+)"""
+
+STREAM_DAILY_API_STATUS_SQL = f"""WITH {_STREAM_ROWS},
+flags AS (
+  SELECT code_prelevement, CAST(date_prelevement AS DATE) AS jour,
+         max(CASE WHEN any_n THEN 1 ELSE 0 END) AS has_n, max(CASE WHEN any_c THEN 1 ELSE 0 END) AS has_c
+  FROM rows WHERE code_prelevement IS NOT NULL AND date_prelevement IS NOT NULL GROUP BY 1, 2
+)
+SELECT jour, CASE WHEN has_n = 1 THEN 'non_conforme' WHEN has_c = 1 THEN 'conforme' ELSE 'non_evalue' END AS statut_conformite,
+       COUNT(*) AS nb_prelevements
+FROM flags GROUP BY 1, 2"""
+
+STREAM_NONCOMPLIANCE_ALERTS_SQL = f"""WITH {_STREAM_ROWS}
+SELECT code_prelevement, MIN(code_commune) AS code_commune, MIN(date_prelevement) AS date_prelevement,
+       MIN(ingestion_timestamp) AS premiere_detection, COUNT(*) AS nb_lignes_nc
+FROM rows WHERE code_prelevement IS NOT NULL AND any_n GROUP BY 1"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from aqualake.jobs import analytics_jobs, api_jobs, file_jobs, io_jobs
+from aqualake.jobs import analytics_jobs, api_jobs, file_jobs, io_jobs, stream_jobs
 from aqualake.plans import api_sql, star_sql
 
 from .oracle import assert_same
@@ -59,6 +59,8 @@ CASES = {
     "api_compliance_by_month": (api_jobs.api_compliance_by_month, api_sql.API_COMPLIANCE_BY_MONTH_SQL),
     "api_results_dedup": (api_jobs.api_results_dedup, api_sql.API_RESULTS_DEDUP_SQL),
     "file_api_sample_reconciliation": (api_jobs.file_api_sample_reconciliation, api_sql.FILE_API_SAMPLE_RECONCILIATION_SQL),
+    "stream_daily_api_status": (stream_jobs.stream_daily_api_status, api_sql.STREAM_DAILY_API_STATUS_SQL),
+    "stream_noncompliance_alerts": (stream_jobs.stream_noncompliance_alerts, api_sql.STREAM_NONCOMPLIANCE_ALERTS_SQL),
 }
 
 # Queries also checked on the tables with nulls, repeated rows and repeated keys.
@@ -66,6 +68,7 @@ ODD_CASES = (
     "silver_samples", "silver_results", "silver_stations", "gold_fact_analyses", "kpi_compliance_by_year",
     "duplicate_surplus_check", "date_column_check", "sample_quarantine", "api_fetch_audit", "api_silver_results",
     "api_silver_stations", "api_results_dedup", "monthly_request_windows", "multi_network_samples",
+    "stream_daily_api_status", "stream_noncompliance_alerts",
 )
 
 
