@@ -45,6 +45,27 @@ def list_files(spark: SparkSession, pattern: str | Sequence[str]) -> list[str]:
     return paths
 
 
+def _local_header(path: str, sep: str) -> tuple[str, ...] | None:
+    """The header record of a file on the local file system, read directly; None elsewhere.
+
+    Only the first record is read, so grouping many files by header costs a
+    few bytes per file instead of one small job per file.
+    """
+    import csv
+    from urllib.parse import unquote, urlparse
+
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file"):
+        return None
+    local = unquote(parsed.path) if parsed.scheme == "file" else path
+    try:
+        with open(local, newline="", encoding="utf-8-sig") as handle:
+            first = next(csv.reader(handle, delimiter=sep, quotechar='"', doublequote=True), [])
+    except (OSError, UnicodeDecodeError):
+        return None
+    return tuple(first)
+
+
 def _reader(spark: SparkSession, sep: str, multiline: bool):
     reader = (
         spark.read.option("header", "true")
@@ -77,7 +98,9 @@ def csv_glob_scan(
     paths = list_files(spark, pattern)
     groups: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        header = tuple(_reader(spark, sep, multiline).csv(path).columns)
+        header = _local_header(path, sep)
+        if header is None:
+            header = tuple(_reader(spark, sep, multiline).csv(path).columns)
         groups.setdefault(header, []).append(path)
     frames = []
     for header, files in groups.items():
