@@ -79,3 +79,11 @@ def test_semicolon_export_job_round_trips_feed(spark, small_dir):
     feed = spark.read.parquet(os.path.join(small_dir, "plv_samples.parquet"))
     empty_to_null = feed.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in feed.columns])
     assert back.exceptAll(empty_to_null).count() == 0 and empty_to_null.exceptAll(back).count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, scratch_dir, capsys):
+    from aqualake.__main__ import available_jobs, main
+
+    assert {"kpi_compliance_by_year", "file_star_run", "api_fetch_audit"} <= set(available_jobs())
+    main(["kpi_compliance_by_year", small_dir, "--out", f"{scratch_dir}/kpi"])
+    assert spark.read.parquet(f"{scratch_dir}/kpi").count() > 0
