@@ -188,3 +188,21 @@ def test_parameter_limit_changes_between_years(spark):
     df = spark.createDataFrame(rows, "code_parametre string, annee_fichier string, limite_qualite_parametre string")
     got = [tuple(r) for r in analytics.parameter_limit_changes(df).collect()]
     assert got == [("1340", 2023, "<=50 mg/l", 2024, "<=40 mg/l")]
+
+
+def test_star_is_the_same_whatever_the_input_partitioning(spark, small_dir):
+    import os
+
+    def feeds(parts, seed):
+        out = []
+        for table in ("plv_samples", "plv_results", "udi_links"):
+            df = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+            out.append(df.orderBy(F.rand(seed)).repartition(parts))
+        return out
+
+    a = fs.build_file_star(*feeds(3, 1))
+    b = fs.build_file_star(*feeds(11, 2))
+    for name in ("silver_results", "silver_stations", "dim_time", "fact"):
+        left = sorted(map(repr, getattr(a, name).collect()))
+        right = sorted(map(repr, getattr(b, name).collect()))
+        assert left == right, name
