@@ -58,3 +58,27 @@ def test_daily_status_and_alerts_match_batch(spark, small_dir, scratch_dir):
     firsts = status.first_alerts(spark, f"{scratch_dir}/alog", alerts.schema)
     assert firsts.count() == firsts.select("code_prelevement").distinct().count() == latest.count()
     assert firsts.where(F.col("code_prelevement").isNull()).count() == 0
+
+
+def test_daily_status_resumes_after_a_stop(spark, small_dir, scratch_dir):
+    src = f"{scratch_dir}/landed"
+    split_by_time(os.path.join(small_dir, "landed_results.parquet"), "ingestion_timestamp", src, 4)
+    schema = spark.read.parquet(src).schema
+    visible = f"{scratch_dir}/visible"
+    os.makedirs(visible)
+    files = sorted(os.listdir(src))
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(visible)
+        flags = status.sample_day_flags(stream)
+        status.write_change_log(flags, f"{scratch_dir}/log", f"{scratch_dir}/ckpt")
+        return status.daily_status(status.latest_versions(spark, f"{scratch_dir}/log", ["code_prelevement", "jour"], flags.schema))
+
+    for name in files[:1]:
+        os.link(os.path.join(src, name), os.path.join(visible, name))
+    run()
+    for name in files[1:]:
+        os.link(os.path.join(src, name), os.path.join(visible, name))
+    resumed = sorted(map(tuple, run().collect()))
+    expected = sorted(map(tuple, status.daily_status(status.sample_day_flags(spark.read.parquet(src))).collect()))
+    assert resumed == expected
