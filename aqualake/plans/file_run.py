@@ -75,7 +75,9 @@ def run_file_chain(
     s_results = stage("silver_results", "silver", "results", lambda: fs.silver_results(b_results))
     s_stations = stage("silver_stations", "silver", "stations", lambda: fs.silver_stations(b_stations))
     if "quality_gate" not in skipped:
-        enforce(silver_quality_report(s_samples, s_results, s_stations))
+        # The report is written first, so a failing gate still leaves it behind.
+        report = store.write(silver_quality_report(s_samples, s_results, s_stations), "quality", "silver_report")
+        enforce(report)
     d_stations = stage("dim_stations", "gold", "dim_stations", lambda: fs.dim_stations(s_stations))
     d_params = stage("dim_parameters", "gold", "dim_parametres", lambda: fs.dim_parameters(s_results))
     d_time = stage("dim_time", "gold", "dim_temps", lambda: fs.dim_time(s_samples))

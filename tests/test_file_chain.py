@@ -206,3 +206,17 @@ def test_star_is_the_same_whatever_the_input_partitioning(spark, small_dir):
         left = sorted(map(repr, getattr(a, name).collect()))
         right = sorted(map(repr, getattr(b, name).collect()))
         assert left == right, name
+
+
+def test_failing_gate_leaves_its_report(spark, scratch_dir):
+    bad = {
+        "samples": feeds.samples(spark, [
+            {"referenceprel": "S1", "cdreseau": "R1", "inseecommuneprinc": "C1", "dateprel": "2024-01-01", "plvconformitebacterio": "X"}]),
+        "results": feeds.results(spark, [{"referenceprel": "S1", "cdparametre": "1", "referenceanl": "A"}]),
+        "stations": feeds.stations(spark, [{"inseecommune": "C1", "cdreseau": "R1", "debutalim": "2000-01-01"}]),
+    }
+    store = LayerStore(spark, scratch_dir)
+    with pytest.raises(QualityGateError):
+        run_file_chain(spark, bad, store)
+    report = store.read("quality", "silver_report").collect()
+    assert len(report) == 18 and [r["column_name"] for r in report if not r["passed"]] == ["conformite_bacterio"]
