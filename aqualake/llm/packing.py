@@ -37,8 +37,10 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
         raise ValueError(f"the longest piece must be a power of two, not {longest}")
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
+    shared = TextEncoder(tokenizer_json).share(docs.sparkSession)
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_json)
+        encoder = shared.value
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []

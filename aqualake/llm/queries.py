@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqualake.llm import cascade, hilbert, mixing, packing, wavelet
+from aqualake.llm import cascade, collisions, hilbert, jaccard, mixing, packing, ppm, secrets, wavelet
 from aqualake.llm.common import new_folder, read_table, tokenizer_text
 from aqualake.session import checkpoint_dir
 
@@ -51,3 +51,32 @@ def curve_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find secrets in all documents by patterns and by the fitted model."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.fit_model(docs))
+    spell = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "model")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(spell(base), 256).alias("base_sha256"), spell(F.col("spans")).alias("spans")
+    )
+
+
+def text_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all documents whose four-word shingles overlap by 85 % or more."""
+    return jaccard.linked_components(read_table(spark, data_dir, "documents"))
+
+
+def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector."""
+    return collisions.nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by a byte model and by word counts learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    stored = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    return ppm.score_documents(docs.select("doc_id", "text", stored.alias("chunk")), "chunk")

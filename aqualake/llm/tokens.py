@@ -13,12 +13,15 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+SPACES = " \t\n\r"
 PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 OTHER_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 
@@ -39,33 +42,63 @@ def cuts_at_spaces(tokenizer_json: str) -> bool:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    At most ``max_pieces`` pieces are remembered; beyond that the memory starts
-    anew, which changes the time taken and nothing else.
+    Broadcast one encoder to the tasks (``share``): each Python worker then
+    loads the tokenizer once and keeps the pieces it has met from task to task.
+    At most about ``max_pieces`` are kept; beyond that the memory starts anew,
+    which changes the time taken and nothing else.
     """
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 600_000, batch_chars: int = 2_000_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.cuts = cuts_at_spaces(tokenizer_json)
+    def __init__(self, tokenizer_json: str, max_pieces: int = 1_200_000, batch_chars: int = 2_000_000):
+        self.tokenizer_json = tokenizer_json
         self.max_pieces = max_pieces
         self.batch_chars = batch_chars
-        self.known: dict[str, bytes] = {}
+        self.tokenizer: Tokenizer | None = None
 
-    def _ids(self, texts: Sequence[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def share(self, spark: SparkSession) -> Broadcast:
+        return spark.sparkContext.broadcast(self)
+
+    def load(self) -> "TextEncoder":
+        """Make the encoder ready for use in this process."""
+        if self.tokenizer is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
+            self.tokenizer.encode_special_tokens = True
+            self.cuts = cuts_at_spaces(self.tokenizer_json)
+            # Byte-level tokens spell each byte as one character.
+            self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+            for token, token_id in self.tokenizer.get_vocab().items():
+                self.token_bytes[token_id] = len(token)
+            self.known: dict[str, bytes] = {}
+        return self
+
+    def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str], group: int = 64) -> None:
+        """Encode new pieces many at a time: joined, they are a text cut at the same borders."""
+        joined = [p for p in pieces if p[0] in SPACES and p[-1] not in SPACES]
+        single = [p for p in pieces if not (p[0] in SPACES and p[-1] not in SPACES)]
+        self.known.update(zip(single, (ids.tobytes() for ids in self._ids(single))))
+        if joined:
+            ids = np.concatenate(self._ids(["".join(joined[k : k + group]) for k in range(0, len(joined), group)]))
+            piece_ends = np.cumsum([len(p.encode("utf-8", "surrogatepass")) for p in joined])
+            ends = 4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), piece_ends) + 4
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(joined, ends.tolist()):
+                self.known[piece] = data[start:end]
+                start = end
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         pieces = [PIECE.findall(t) if self.cuts and not OTHER_SPACE.search(t) else None for t in texts]
         if len(self.known) > self.max_pieces:
             self.known.clear()
-        new = list(set(chain.from_iterable(p for p in pieces if p)).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
+        self._learn(list(set(chain.from_iterable(p for p in pieces if p)).difference(self.known)))
         for text, parts in zip(texts, pieces):
-            yield self._ids([text])[0] if parts is None else b"".join(map(self.known.__getitem__, parts))
+            yield self._ids([text])[0].tobytes() if parts is None else b"".join(map(self.known.__getitem__, parts))
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text in order; a null text counts as empty."""
+        self.load()
         batch: list[str] = []
         size = 0
         for text in texts:

@@ -42,6 +42,7 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, n_bits: int) -> "WaveletMatrix":
         n_blocks = len(ids) // 512 + 1
         planes = np.zeros((n_bits, n_blocks * 64), np.uint8)
+        ids = ids.astype(np.uint16 if n_bits <= 16 else np.uint32)
         zeros = []
         for plane in range(n_bits):
             bits = (ids >> (n_bits - 1 - plane)) & 1 == 1
@@ -103,11 +104,11 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order, undoing the stable partitions from the last plane upwards."""
-        ids = np.zeros(self.n_tokens, np.uint32)
+        ids = np.zeros(self.n_tokens, np.uint16 if self.n_bits <= 16 else np.uint32)
         for plane in reversed(range(self.n_bits)):
             bits, above = self._bits(plane), np.empty_like(ids)
             above[~bits] = ids[: self.zeros[plane]]
-            above[bits] = ids[self.zeros[plane] :] | np.uint32(1 << (self.n_bits - 1 - plane))
+            above[bits] = ids[self.zeros[plane] :] | ids.dtype.type(1 << (self.n_bits - 1 - plane))
             ids = above
         return ids
 
@@ -120,8 +121,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     each document. Other columns are ignored.
     """
 
+    shared = TextEncoder(tokenizer_json).share(docs.sparkSession)
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_json)
+        encoder = shared.value.load()
         n_bits = max(encoder.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
         end = np.array([end_id], "<u4").tobytes()
         part, number, before = TaskContext.get().partitionId(), 0, 0
