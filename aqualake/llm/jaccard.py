@@ -10,7 +10,7 @@ order (``prefix_length``). Each shingle's region takes the smallest member as
 document pivot, regions with the same pivot are one cell, and inside the cells
 ``cell_groups`` runs the recursive join around document pivots.
 
-Before that, a parity sketch of 512 bits per text drops cell members that
+Before that, a parity sketch of a few bits per shingle drops cell members that
 cannot have a partner: two sketches differ in at most as many bits as the sets
 differ in shingles. Nothing is lost by it.
 """
@@ -29,7 +29,6 @@ from aqualake.operators.graph import bipartite_components
 from aqualake.session import checkpoint_dir
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-SKETCH_BYTES = 64
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -62,8 +61,9 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """For each of 512 places, whether an odd number of shingles falls there."""
-    odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & 511, minlength=512) & 1
+    """For each of 512 or more places, whether an odd number of shingles falls there; at least two places a shingle."""
+    places = max(512, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 512
+    odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & (places - 1), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -122,19 +122,28 @@ def _cells(sketches: DataFrame, block: int) -> DataFrame:
     return dealt.select("node", F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
 
 
-def has_partner(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+def has_partner(sizes: np.ndarray, sketches: Sequence[bytes], percent: int) -> np.ndarray:
     """Which members of a cell may be linked to another one, by size and sketch."""
     order = np.argsort(sizes, kind="stable")
-    sizes, bits = sizes[order], sketches[order].view(np.uint64)
-    found = np.zeros(len(order), bool)
+    sizes = sizes[order]
+    widths = np.array([len(sketches[k]) for k in order])
     ends = np.searchsorted(sizes, 100 * sizes // percent, side="right")
-    for k, end in enumerate(ends):
-        if end > k + 1:
-            differ = np.bitwise_count(bits[k + 1 : end] ^ bits[k]).sum(axis=1, dtype=np.int64)
-            both = sizes[k] + sizes[k + 1 : end]
-            near = differ <= both - 2 * least_overlap(sizes[k], sizes[k + 1 : end], percent)
-            found[k] |= near.any()
-            found[k + 1 : end] |= near
+    found = np.zeros(len(order), bool)
+    stack = lambda low, high: np.frombuffer(b"".join(sketches[k] for k in order[low:high]), np.uint64).reshape(high - low, -1)
+    for width in np.unique(widths):
+        # Linked sets differ too little in size for more than one doubling of the sketch; its halves fold into one.
+        low, high, top = np.searchsorted(widths, (width, width + 1, 2 * width + 1))
+        bits = stack(low, high)
+        if top > high:
+            halves = stack(high, top)
+            bits = np.concatenate((bits, halves[:, : width // 8] ^ halves[:, width // 8 :]))
+        for k in range(low, high):
+            rest = slice(k + 1, ends[k])
+            if ends[k] > k + 1:
+                differ = np.bitwise_count(bits[k + 1 - low : ends[k] - low] ^ bits[k - low]).sum(axis=1, dtype=np.int64)
+                near = differ <= sizes[k] + sizes[rest] - 2 * least_overlap(sizes[k], sizes[rest], percent)
+                found[k] |= near.any()
+                found[rest] |= near
     out = np.zeros(len(order), bool)
     out[order] = found
     return out
@@ -212,8 +221,7 @@ def linked_components(docs: DataFrame, width: int = 4, percent: int = 85, block:
 
     def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _by_cell(batches):
-            bits = np.frombuffer(b"".join(cell.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH_BYTES)
-            kept = has_partner(cell.column("size").to_numpy(), bits, percent)
+            kept = has_partner(cell.column("size").to_numpy(), cell.column("sketch").to_pylist(), percent)
             yield from cell.select(["cell", "node", "doc_id"]).filter(pa.array(kept)).to_batches()
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
