@@ -114,7 +114,7 @@ def _cells(sketches: DataFrame, block: int) -> DataFrame:
     shared = postings.select(
         "node", F.min("node").over(region).alias("pivot"), F.max("node").over(region).alias("last")
     ).where("pivot < last")
-    members = shared.select("pivot", "node").distinct()
+    members = shared.select("pivot", "node").distinct().checkpoint()
     sizes = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -204,7 +204,9 @@ def cell_groups(sets: Sequence[np.ndarray], percent: int, leaf: int = 48, pivots
     return np.array([top(k) for k in range(len(sets))])
 
 
-def linked_components(docs: DataFrame, width: int = 4, percent: int = 85, block: int = 2048) -> DataFrame:
+def linked_components(
+    docs: DataFrame, width: int = 4, percent: int = 85, block: int = 2048, broadcast_rows: int = 1_000_000
+) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Two texts are linked when their sets of ``width``-word shingles overlap by
@@ -243,6 +245,8 @@ def linked_components(docs: DataFrame, width: int = 4, percent: int = 85, block:
     members = members.repartition("cell").sortWithinPartitions("cell").select("cell", "node", "doc_id", "size", "sketch")
     hopes = members.mapInArrow(hopeful, "cell long, node long, doc_id long").distinct().checkpoint()
     wanted = hopes.select(F.col("doc_id").alias("_wanted")).distinct()
+    if wanted.count() <= broadcast_rows:
+        wanted = F.broadcast(wanted)  # spares the texts a shuffle; longer lists take the ordinary join
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
     sets = texts.select("text").mapInArrow(sets_of, "set_node long, shingles binary").dropDuplicates(["set_node"])
     full = hopes.join(sets, F.col("node") == F.col("set_node")).select("cell", "node", "shingles")
