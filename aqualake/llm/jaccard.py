@@ -67,7 +67,7 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def common_shingles(docs: DataFrame, width: int, sample_docs: int = 4000, least: int = 8) -> np.ndarray:
+def common_shingles(docs: DataFrame, width: int, sample_docs: int = 12_000, least: int = 6) -> np.ndarray:
     """Shingles in ``least`` or more of about ``sample_docs`` documents, sorted.
 
     They come last in the order of shingles, so that passages many texts share
@@ -109,7 +109,7 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _cells(sketches: DataFrame, block: int) -> DataFrame:
     """Members of the document pivots' cells; a cell above ``block`` members is dealt out as pairs of blocks."""
-    postings = sketches.select("node", F.explode("prefix").alias("shingle")).distinct()
+    postings = sketches.select("node", F.explode("prefix").alias("shingle"))
     region = Window.partitionBy("shingle")
     shared = postings.select(
         "node", F.min("node").over(region).alias("pivot"), F.max("node").over(region).alias("last")
@@ -241,7 +241,7 @@ def linked_components(
             nodes_ = [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays([pa.array(nodes_, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_node", "shingles"])
 
-    members = _cells(sketches.where("size > 0").dropDuplicates(["node"]), block).join(nodes, "node")
+    members = _cells(sketches.where("size > 0"), block).join(nodes, "node")
     members = members.repartition("cell").sortWithinPartitions("cell").select("cell", "node", "doc_id", "size", "sketch")
     hopes = members.mapInArrow(hopeful, "cell long, node long, doc_id long").distinct().checkpoint()
     wanted = hopes.select(F.col("doc_id").alias("_wanted")).distinct()
