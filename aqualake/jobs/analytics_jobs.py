@@ -12,7 +12,7 @@ from aqualake.session import read_feed
 def compliance_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of measurements taken in compliant samples, per parameter and year."""
     star = file_star(spark, data_dir)
-    return analytics.compliance_by_parameter(star.wide_fact, star.dim_parameters, star.dim_time)
+    return analytics.compliance_by_parameter(star.wide_fact, star.result_rows, star.dim_time)
 
 
 def compliance_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def monthly_compliance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly statistics of measured values per parameter."""
     star = file_star(spark, data_dir)
-    return analytics.parameter_monthly_trend(star.wide_fact, star.dim_parameters, star.dim_time)
+    return analytics.parameter_monthly_trend(star.wide_fact, star.result_rows, star.dim_time)
 
 
 def compliance_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,12 @@ def top_noncompliant_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements breaking the numeric quality limit of their parameter."""
     star = file_star(spark, data_dir)
-    return analytics.limit_exceedances(star.wide_fact, star.dim_parameters)
+    return analytics.limit_exceedances(star.numbered_wide_fact, star.dim_parameters)
 
 
 def file_parameter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per parameter code with its usual label, unit and limit."""
-    return analytics.file_parameter_catalog(file_star(spark, data_dir).silver_results)
+    return analytics.file_parameter_catalog(file_star(spark, data_dir).result_rows)
 
 
 def latest_status_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +85,13 @@ def date_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def samples_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver samples with no silver result."""
     star = file_star(spark, data_dir)
-    return checks.samples_without_results(star.silver_samples, star.silver_results)
+    return checks.samples_without_results(star.silver_samples, star.result_rows)
 
 
 def orphan_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver results whose sample is in no sample extract, per file year and parameter."""
     star = file_star(spark, data_dir)
-    return checks.orphan_results(star.silver_samples, star.silver_results)
+    return checks.orphan_results(star.silver_samples, star.result_rows)
 
 
 def multi_network_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def late_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparsed_values_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable measured values per parameter."""
-    return checks.unparsed_values_by_parameter(file_star(spark, data_dir).silver_results)
+    return checks.unparsed_values_by_parameter(file_star(spark, data_dir).result_rows)
 
 
 def station_validity_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def approx_distinct_samples_by_department(spark: SparkSession, data_dir: str) ->
 
 def approx_value_quantiles_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentiles of values per parameter."""
-    return estimates.approx_value_quantiles_by_parameter(file_star(spark, data_dir).silver_results)
+    return estimates.approx_value_quantiles_by_parameter(file_star(spark, data_dir).result_rows)
 
 
 def supply_zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def noncompliance_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_limit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameters whose usual quality limit changes between consecutive file years."""
-    return analytics.parameter_limit_changes(file_star(spark, data_dir).silver_results)
+    return analytics.parameter_limit_changes(file_star(spark, data_dir).result_rows)
 
 
 def network_compliance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

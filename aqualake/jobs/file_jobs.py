@@ -61,7 +61,7 @@ def silver_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the eighteen silver rules (written to the quality layer); then raise naming every failed rule."""
     star = file_star(spark, data_dir)
-    report = silver_quality_report(star.silver_samples, star.silver_results, star.silver_stations)
+    report = silver_quality_report(star.silver_samples, star.result_rows, star.silver_stations)
     written = store_for(spark, data_dir).write(report, "quality", "silver_report")
     return enforce(written)
 

@@ -30,7 +30,7 @@ def sequential_ids_input_order(spark: SparkSession, data_dir: str) -> DataFrame:
     The row index comes from the Parquet reader's metadata, so the ids do not
     depend on how files are split into tasks.
     """
-    samples = read_feed(spark, data_dir, "plv_samples", balance=False)
+    samples = read_feed(spark, data_dir, "plv_samples")
     cols = samples.columns
     located = samples.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     return surrogate_key(located, "line_id", ["_file", "_row"]).select("line_id", *cols)
@@ -78,10 +78,9 @@ def kpi_sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_sql_over_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same KPI SQL over the Parquet form of the gold star (written first when missing)."""
+    """The same KPI SQL over the Parquet form of the gold star built from the feeds on every run."""
+    star = file_star(spark, data_dir)
     store = store_for(spark, data_dir)
-    names = ("fact_analyses", "dim_stations", "dim_parametres", "dim_temps")
-    if not all(store.exists("gold_sql", name) for name in names):
-        kpi_sql_over_star(spark, data_dir)
-    views = {name: store.read("gold_sql", name) for name in names}
+    tables = {"fact_analyses": star.fact, "dim_stations": star.dim_stations, "dim_temps": star.dim_time}
+    views = {name: store.write(df, "gold_parquet", name) for name, df in tables.items()}
     return sql_over_views(spark, views, kpis.ANALYSES_BY_YEAR_COMMUNE_SQL)

@@ -26,11 +26,16 @@ def _feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _feed_pattern(data_dir: str, name: str) -> str:
+    """Matches a table stored as one file as well as one stored as a folder of part files."""
+    return _feed_path(data_dir, name) + "*"
+
+
 def stream_api_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest page responses continuously into the bronze result table."""
     root = _stream_root(spark, data_dir, "results_ingest")
     return pages.ingest_responses(
-        spark, data_dir, f"{root}/sink", f"{root}/checkpoint", file_filter="page_responses.parquet"
+        spark, _feed_pattern(data_dir, "page_responses"), f"{root}/sink", f"{root}/checkpoint"
     )
 
 
@@ -38,9 +43,8 @@ def _landed_stream(spark: SparkSession, data_dir: str):
     schema = spark.read.parquet(_feed_path(data_dir, "landed_results")).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", "landed_results.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
+        .parquet(_feed_pattern(data_dir, "landed_results"))
     )
 
 

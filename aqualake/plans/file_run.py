@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqualake.operators.quality import enforce
 from aqualake.plans import file_star as fs
@@ -65,12 +66,14 @@ def run_file_chain(
 
     def stage(name: str, layer: str, table: str, build, partition_by=None) -> DataFrame:
         if name in skipped:
-            return store.read(layer, table)
+            kept = store.read(layer, table)
+            # A partition column read without its schema would come back as a number.
+            return kept.withColumns({c: F.col(c).cast("string") for c in partition_by or ()})
         return store.write(build(), layer, table, partition_by=partition_by)
 
-    b_samples = stage("bronze_samples", "bronze", "samples", lambda: fs.bronze_samples(feeds["samples"]), ["annee_fichier"])
-    b_results = stage("bronze_results", "bronze", "results", lambda: fs.bronze_results(feeds["results"]))
-    b_stations = stage("bronze_stations", "bronze", "stations", lambda: fs.bronze_stations(feeds["stations"]))
+    b_samples = stage("bronze_samples", "bronze", "samples", lambda: fs.bronze_samples(fs.require_feed(feeds["samples"], fs.SAMPLES)), ["annee_fichier"])
+    b_results = stage("bronze_results", "bronze", "results", lambda: fs.bronze_results(fs.require_feed(feeds["results"], fs.RESULTS)))
+    b_stations = stage("bronze_stations", "bronze", "stations", lambda: fs.bronze_stations(fs.require_feed(feeds["stations"], fs.STATIONS)))
     s_samples = stage("silver_samples", "silver", "samples", lambda: fs.silver_samples(b_samples))
     s_results = stage("silver_results", "silver", "results", lambda: fs.silver_results(b_results))
     s_stations = stage("silver_stations", "silver", "stations", lambda: fs.silver_stations(b_stations))

@@ -164,6 +164,12 @@ def bronze_stations(feed: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- silver
 
 
+def require_feed(feed: DataFrame, spec: SilverSpec) -> DataFrame:
+    """The raw feed itself, or an error naming the required columns it lacks."""
+    require_columns(feed, [raw for raw, name in spec.renames.items() if name in spec.required], f"{spec.name} feed")
+    return feed
+
+
 def clean_feed(df: DataFrame, spec: SilverSpec) -> DataFrame:
     """Rename, clean every text value, recase codes and names (no row removed)."""
     out = rename_columns(df, spec.renames)
@@ -209,17 +215,21 @@ def clean_results(bronze_df: DataFrame) -> DataFrame:
     return out
 
 
+def result_rows(bronze_df: DataFrame) -> DataFrame:
+    """One clean row per (sample, parameter, analysis), without ids."""
+    out = clean_results(bronze_df)
+    out = drop_missing_required(out, RESULTS.required)
+    out = out.select(*_output_order(out, RESULTS))
+    return dedup_by_key(out, RESULTS.key)
+
+
 def silver_results(bronze_df: DataFrame) -> DataFrame:
-    """One clean row per (sample, parameter, analysis), numbered ``parametres_id`` 1..n.
+    """The result rows numbered ``parametres_id`` 1..n.
 
     Ids follow (parameter, sample, analysis) order and are computed in
     parallel (see :func:`aqualake.operators.ids.surrogate_key`).
     """
-    out = clean_results(bronze_df)
-    out = drop_missing_required(out, RESULTS.required)
-    out = out.select(*_output_order(out, RESULTS))
-    out = dedup_by_key(out, RESULTS.key)
-    return surrogate_key(out, RESULTS.id_col, RESULTS.id_order)
+    return surrogate_key(result_rows(bronze_df), RESULTS.id_col, RESULTS.id_order)
 
 
 def clean_stations(bronze_df: DataFrame) -> DataFrame:
@@ -332,15 +342,20 @@ class FileStar:
 
     @cached_property
     def silver_samples(self) -> DataFrame:
-        return silver_samples(bronze_samples(self._feeds[0]))
+        return silver_samples(bronze_samples(require_feed(self._feeds[0], SAMPLES)))
 
     @cached_property
     def silver_results(self) -> DataFrame:
-        return silver_results(bronze_results(self._feeds[1]))
+        return silver_results(bronze_results(require_feed(self._feeds[1], RESULTS)))
+
+    @cached_property
+    def result_rows(self) -> DataFrame:
+        """Silver results without ids, for queries that return none: nothing is sorted or stored for them."""
+        return result_rows(bronze_results(require_feed(self._feeds[1], RESULTS)))
 
     @cached_property
     def silver_stations(self) -> DataFrame:
-        return silver_stations(bronze_stations(self._feeds[2]))
+        return silver_stations(bronze_stations(require_feed(self._feeds[2], STATIONS)))
 
     @cached_property
     def dim_stations(self) -> DataFrame:
@@ -360,7 +375,17 @@ class FileStar:
 
     @cached_property
     def wide_fact(self) -> DataFrame:
-        """The fact plus year, month, parameter code and limit text of each row."""
+        """The fact plus year, month, parameter code and limit text of each row.
+
+        Its measurements are not numbered: ``parametres_id`` is 0 where there
+        is a result and null where a sample has none.
+        """
+        rows = self.result_rows.withColumn("parametres_id", F.lit(0).cast("long"))
+        return fact_analyses(self.silver_samples, rows, self.dim_time, self.dim_stations, wide=True)
+
+    @cached_property
+    def numbered_wide_fact(self) -> DataFrame:
+        """The wide fact with the measurements' own ids."""
         return fact_analyses(self.silver_samples, self.silver_results, self.dim_time, self.dim_stations, wide=True)
 
 

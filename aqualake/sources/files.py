@@ -74,10 +74,10 @@ def _reader(spark: SparkSession, sep: str, multiline: bool):
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
+        .option("quote", '"')
+        .option("escape", '"')
     )
-    if multiline:
-        reader = reader.option("multiLine", "true").option("quote", '"').option("escape", '"')
-    return reader
+    return reader.option("multiLine", "true") if multiline else reader
 
 
 def csv_glob_scan(
@@ -92,8 +92,8 @@ def csv_glob_scan(
     Files are grouped by their header line (one tiny read per file), each
     group is one parallel scan, and groups are stacked by name with missing
     columns null. With ``lineage`` a ``source_file`` column holds the file
-    name. ``multiline`` allows quoted fields with separators, doubled quotes
-    and line breaks; such files cannot be split, so use it only where needed.
+    name. Quoted fields may hold separators and doubled quotes;
+    ``multiline`` allows line breaks in them too; such files cannot be split, so use it only where needed.
     """
     paths = list_files(spark, pattern)
     groups: dict[tuple[str, ...], list[str]] = {}

@@ -26,6 +26,7 @@ from aqualake.sources.api import (
     RESULT_FIELDS,
     RESULTS_ENDPOINT,
     RETRYABLE_STATUSES,
+    page_records,
 )
 
 ACCEPTED_PAGE_SCHEMA = "request_id long, page int, periode_debut string, periode_fin string, body string"
@@ -112,13 +113,9 @@ def accepted_pages_stream(responses: DataFrame) -> DataFrame:
 
 def records_from_pages(pages: DataFrame) -> DataFrame:
     """Explode accepted pages into bronze result rows (fields as text, audit columns added)."""
-    record_type = "struct<" + ",".join(f"`{f}`:string" for f in RESULT_FIELDS) + ">"
-    parsed = pages.select(
-        "page", "periode_debut", "periode_fin",
-        F.explode(F.from_json("body", f"struct<data:array<{record_type}>>").getField("data")).alias("_r"),
-    )
+    parsed = pages.select("page", "periode_debut", "periode_fin", page_records(F.col("body")).alias("_r"))
     return parsed.select(
-        *[F.col("_r").getField(f).alias(f) for f in RESULT_FIELDS],
+        *[F.col("_r").getItem(f).alias(f) for f in RESULT_FIELDS],
         F.lit(RESULTS_ENDPOINT).alias("source_api"),
         F.col("page").cast("int").alias("page_api"),
         F.current_timestamp().alias("ingestion_timestamp"),

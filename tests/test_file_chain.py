@@ -144,7 +144,7 @@ def test_star_invariants_on_tables(spark, small_dir):
 @pytest.mark.parametrize("name", ["kpi_compliance_by_year", "kpi_analyses_by_year_commune", "status_by_year", "compliance_by_commune"])
 def test_queries_on_odd_rows(spark, odd_dir, name):
     job = getattr(file_jobs, name, None) or getattr(analytics_jobs, name)
-    assert job(spark, odd_dir).count() >= 0
+    assert job(spark, odd_dir).count() > 0
 
 
 def test_chain_from_yearly_text_extracts(spark, small_dir, scratch_dir):
