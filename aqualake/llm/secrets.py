@@ -127,7 +127,7 @@ class SecretModel:
         scores = features.astype(np.float32) @ self.emit.astype(np.float32)
         gain = scores[:, 1:] - scores[:, :1]
         # Upper bound of what tagging a word other than outside can add to a path.
-        enter = np.array([self.step[:, BEGIN].max(), self.step[1:, INSIDE].max()]) - self.step[0, 0]
+        enter = self.step[:, 1:].max(axis=0) - self.step[0, 0]
         leave = max(0.0, float(self.step[1:, OUTSIDE].max() - self.step[0, 0]))
         bound = (gain + enter).max(axis=1) + leave
         bound[~features.any(axis=1)] = -1e6
