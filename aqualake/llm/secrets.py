@@ -39,11 +39,11 @@ CLASSES = {
     "sign": b"+/_-",
     "equals": b"=:",
     "quote": b"\"'",
+    "at": b"@",
     "other": bytes(set(range(33, 127)) - set(b"+/_-=:\"'") - set(range(48, 58)) - set(range(65, 91)) - set(range(97, 123))),
 }
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _MEMBER = {name: np.isin(np.arange(256), list(members)) for name, members in CLASSES.items()}
-N_FEATURES = 18
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Stands between two texts; always outside.
 BREAK = b"\n\x00\n"
@@ -93,6 +93,7 @@ def word_features(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             (counts["equals"] > 0) & (length == 1),
             counts["other"] >= 3,
             core < 0.6 * length,
+            counts["at"] > 0,
         ],
         axis=1,
     )
@@ -164,7 +165,7 @@ def viterbi(scores: np.ndarray, step: np.ndarray) -> np.ndarray:
 
 
 def _practice_text(texts: Sequence[str], rng: np.random.Generator) -> tuple[bytes, set[int]]:
-    """Sampled texts with made-up keys written between their words; places of those keys among all words."""
+    """Sampled texts with made-up keys and addresses written between their words; places of those keys among all words."""
     alphabets = ["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"]
     alphabets.append("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
     alphabets.append(alphabets[-1] + "+/_-")
@@ -180,7 +181,10 @@ def _practice_text(texts: Sequence[str], rng: np.random.Generator) -> tuple[byte
             words += [w.encode() for w in lead_ins[rng.integers(len(lead_ins))]]
             keys.add(len(words))
             words.append("".join(rng.choice(list(alphabet), rng.integers(18, 48))).encode())
-        words += own[cuts[1] :] + [b"\x00"]
+        # Ordinary words with digits, which are no secrets.
+        n, m = rng.integers(10, 10_000, 2)
+        plain = (f"{own[0].decode('utf-8', 'replace') if own else 'a'}.{n}@mail{m}.example.org", f"https://example.org/{n}/page-{m}", f"+33-{n}-{m}", f"{n}.{m}")
+        words += [plain[rng.integers(len(plain))].encode()] + own[cuts[1] :] + [b"\x00"]
     return b" ".join(words), keys
 
 
