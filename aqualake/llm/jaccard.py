@@ -10,13 +10,16 @@ order (``prefix_length``). Each shingle's region takes the smallest member as
 document pivot, regions with the same pivot are one cell, and inside the cells
 ``cell_groups`` runs the recursive join around document pivots.
 
-Before that, a parity sketch of a few bits per shingle drops cell members that
-cannot have a partner: two sketches differ in at most as many bits as the sets
-differ in shingles. Nothing is lost by it.
+Before that, two bounds drop cell members that cannot have a partner, and lose
+nothing. Linked sets are close in size, so a region falls into runs of similar
+sizes. And the parity sketches of two sets, about one bit per shingle, differ in
+at most as many bits as the sets differ in shingles. A group of texts with close
+sketches that several cells hold is joined once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -50,6 +53,12 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(31)))
 
 
+def set_key(shingles: np.ndarray) -> int:
+    """63-bit key of a shingle set: ten bits for its size on a log scale, then a hash, so that keys sort by size."""
+    size_class = min(1023, int(64 * math.log(max(1, len(shingles)))))
+    return size_class << 53 | xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 11
+
+
 def least_overlap(size_a, size_b, percent: int):
     """Fewest common shingles of two linked sets: 100 * common >= percent * union."""
     return -(-percent * (size_a + size_b) // (100 + percent))
@@ -61,8 +70,8 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """For each of 512 or more places, whether an odd number of shingles falls there; at least two places a shingle."""
-    places = max(512, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 512
+    """For each of 512 or more places, whether an odd number of shingles falls there; at least one place a shingle."""
+    places = max(512, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 512
     odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & (places - 1), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -87,7 +96,7 @@ def common_shingles(docs: DataFrame, width: int, sample_docs: int = 12_000, leas
 
 
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, ``node`` (hash of the set), ``size``, ``sketch`` and ``prefix`` (first shingles)."""
+    """Per row: ``doc_id``, ``node`` (key of the set), ``size``, ``sketch`` and ``prefix`` (first shingles)."""
     common = common_shingles(docs, width)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +106,7 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 s = shingle_set(text, width)
                 late = np.isin(s, common, assume_unique=True)
                 prefix = np.concatenate((s[~late], s[late]))[: prefix_length(len(s), percent)]
-                node = np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).astype(np.int64)
-                rows.append((node, len(s), parity_sketch(s), prefix.view(np.int64)))
+                rows.append((set_key(s), len(s), parity_sketch(s), prefix.view(np.int64)))
             node, size, bits, prefix = zip(*rows) if rows else ((), (), (), ())
             columns = [pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(bits, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "node", "size", "sketch", "prefix"])
@@ -107,28 +115,37 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
-def _cells(sketches: DataFrame, block: int) -> DataFrame:
+def _cells(sketches: DataFrame, percent: int, block: int) -> DataFrame:
     """Members of the document pivots' cells; a cell above ``block`` members is dealt out as pairs of blocks."""
     postings = sketches.select("node", F.explode("prefix").alias("shingle"))
-    region = Window.partitionBy("shingle")
-    shared = postings.select(
-        "node", F.min("node").over(region).alias("pivot"), F.max("node").over(region).alias("last")
-    ).where("pivot < last")
+    by_size = Window.partitionBy("shingle").orderBy("node")
+    size_class = lambda node: F.shiftright(node, 53)
+    reach = int(-64 * math.log(percent / 100) + 1e-9) + 1  # linked sets are at most so many size classes apart
+    apart = lambda low, high: F.coalesce(size_class(high) - size_class(low) > reach, F.lit(True))
+    runs = postings.select(
+        "shingle",
+        "node",
+        apart(F.lag("node").over(by_size), F.col("node")).alias("opens"),
+        apart(F.col("node"), F.lead("node").over(by_size)).alias("closes"),
+    )
+    pivot = F.last(F.when(F.col("opens"), F.col("node")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
+    shared = runs.select("node", pivot.alias("pivot"), "opens", "closes").where("not (opens and closes)")
     members = shared.select("pivot", "node").distinct().checkpoint()
-    sizes = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    sizes = members.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    sizes = sizes.select("pivot", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = members.join(sizes, "pivot").select("pivot", "node", own.alias("own"), other.alias("other"))
     return dealt.select("node", F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
 
 
-def has_partner(sizes: np.ndarray, sketches: Sequence[bytes], percent: int) -> np.ndarray:
-    """Which members of a cell may be linked to another one, by size and sketch."""
+def close_groups(sizes: np.ndarray, sketches: Sequence[bytes], percent: int) -> np.ndarray:
+    """A group number per cell member: those that may be linked, by size and sketch, share one, directly or through others."""
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
     widths = np.array([len(sketches[k]) for k in order])
     ends = np.searchsorted(sizes, 100 * sizes // percent, side="right")
-    found = np.zeros(len(order), bool)
+    group = np.arange(len(order))
     stack = lambda low, high: np.frombuffer(b"".join(sketches[k] for k in order[low:high]), np.uint64).reshape(high - low, -1)
     for width in np.unique(widths):
         # Linked sets differ too little in size for more than one doubling of the sketch; its halves fold into one.
@@ -142,10 +159,11 @@ def has_partner(sizes: np.ndarray, sketches: Sequence[bytes], percent: int) -> n
             if ends[k] > k + 1:
                 differ = np.bitwise_count(bits[k + 1 - low : ends[k] - low] ^ bits[k - low]).sum(axis=1, dtype=np.int64)
                 near = differ <= sizes[k] + sizes[rest] - 2 * least_overlap(sizes[k], sizes[rest], percent)
-                found[k] |= near.any()
-                found[rest] |= near
-    out = np.zeros(len(order), bool)
-    out[order] = found
+                joined = group[rest][near]
+                if (joined != group[k]).any():
+                    group[np.isin(group, np.append(joined, group[k]))] = group[k]
+    out = np.empty(len(order), np.int64)
+    out[order] = group
     return out
 
 
@@ -223,8 +241,15 @@ def linked_components(
 
     def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _by_cell(batches):
-            kept = has_partner(cell.column("size").to_numpy(), cell.column("sketch").to_pylist(), percent)
-            yield from cell.select(["cell", "node", "doc_id"]).filter(pa.array(kept)).to_batches()
+            groups = close_groups(cell.column("size").to_numpy(), cell.column("sketch").to_pylist(), percent)
+            node, doc_id = cell.column("node").to_numpy(), cell.column("doc_id").to_numpy()
+            order = np.lexsort((node, groups))
+            for part in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
+                if len(part) > 1:
+                    # Named by its members: the same group found in another cell is the same rows.
+                    name = np.uint64(xxhash.xxh3_64_intdigest(node[part].tobytes())).astype(np.int64)
+                    columns = [pa.array(np.full(len(part), name)), pa.array(node[part]), pa.array(doc_id[part])]
+                    yield pa.RecordBatch.from_arrays(columns, ["cell", "node", "doc_id"])
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _by_cell(batches):
@@ -238,10 +263,9 @@ def linked_components(
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, width) for t in batch.column("text").to_pylist()]
-            nodes_ = [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes_, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_node", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_key, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_node", "shingles"])
 
-    members = _cells(sketches.where("size > 0"), block).join(nodes, "node")
+    members = _cells(sketches.where("size > 0"), percent, block).join(nodes, "node")
     members = members.repartition("cell").sortWithinPartitions("cell").select("cell", "node", "doc_id", "size", "sketch")
     hopes = members.mapInArrow(hopeful, "cell long, node long, doc_id long").distinct().checkpoint()
     wanted = hopes.select(F.col("doc_id").alias("_wanted")).distinct()
