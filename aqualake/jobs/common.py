@@ -9,29 +9,12 @@ from aqualake.plans.file_star import FileStar, build_file_star
 from aqualake.session import dataset_root, read_feed
 from aqualake.sources.tables import LayerStore
 
-# Stars already planned in this application, keyed by their input files'
-# sizes and modification times: identifiers computed once (and materialised
-# in the checkpoint folder) are reused by every later query on the same input.
-_STARS: dict[tuple, object] = {}
-
 
 def store_for(spark: SparkSession, data_dir: str) -> LayerStore:
     """The layer store that holds the tables built from ``data_dir``."""
     return LayerStore(spark, dataset_root(spark, data_dir))
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [spark.sparkContext.applicationId]
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        status = fs.getFileStatus(path)
-        parts.append((str(path), status.getModificationTime(), fs.getContentSummary(path).getLength()))
-    return tuple(parts)
-
-
 def file_feeds(spark: SparkSession, data_dir: str) -> dict:
     return {
         "samples": read_feed(spark, data_dir, "plv_samples"),
@@ -41,17 +24,11 @@ def file_feeds(spark: SparkSession, data_dir: str) -> dict:
 
 
 def file_star(spark: SparkSession, data_dir: str) -> FileStar:
-    """The file star over the raw feeds of ``data_dir`` (planned once per input)."""
-    key = ("file",) + _fingerprint(spark, data_dir, ("plv_samples", "plv_results", "udi_links"))
-    if key not in _STARS:
-        feeds = file_feeds(spark, data_dir)
-        _STARS[key] = build_file_star(feeds["samples"], feeds["results"], feeds["stations"])
-    return _STARS[key]
+    """The file star over the raw feeds of ``data_dir``."""
+    feeds = file_feeds(spark, data_dir)
+    return build_file_star(feeds["samples"], feeds["results"], feeds["stations"])
 
 
 def landed_star(spark: SparkSession, data_dir: str) -> ApiStar:
-    """The API star over the landed records of ``data_dir`` (planned once per input)."""
-    key = ("api",) + _fingerprint(spark, data_dir, ("landed_results", "landed_communes"))
-    if key not in _STARS:
-        _STARS[key] = build_api_star(read_feed(spark, data_dir, "landed_results"), read_feed(spark, data_dir, "landed_communes"))
-    return _STARS[key]
+    """The API star over the landed records of ``data_dir``."""
+    return build_api_star(read_feed(spark, data_dir, "landed_results"), read_feed(spark, data_dir, "landed_communes"))

@@ -1,101 +1,18 @@
 """Longest runs of consecutive non-compliant samples per network.
 
-An ordered scan per network is inherently sequential, and one network may
-hold a large share of the samples, so a window per network would put it in a
-single task. Instead the samples are range-partitioned on (network, date,
-sample): a large network spans several partitions. Each partition summarises
-its piece of every network it holds (length, leading and trailing run of
-non-compliant samples, best run inside) with ``mapInPandas``; the pieces of
-a network - at most one per partition - are then combined in order with
-``applyInPandas``. Both steps are linear in their input.
+One network may hold a large share of the samples, so a window per network
+would put it in a single task. Instead all evaluated samples are numbered in
+(network, date, sample) order over the whole cluster, and then the
+non-compliant ones among them. Within a run both numbers rise together, so
+their difference names the run, and plain grouping does the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqualake.session import ship_package_code
-
-PIECE_SCHEMA = (
-    "code_reseau string, part int, n long, lead_run long, lead_end timestamp, trail_run long, "
-    "trail_start timestamp, best_run long, best_start timestamp, best_end timestamp"
-)
-STREAK_SCHEMA = (
-    "code_reseau string, nb_prelevements long, plus_longue_serie long, debut_serie timestamp, "
-    "fin_serie timestamp, serie_en_cours long"
-)
-
-
-def _runs(flags: list[int], dates: list) -> tuple:
-    """Leading run, trailing run and best run (earliest on ties) of a flag sequence."""
-    n = len(flags)
-    lead = 0
-    while lead < n and flags[lead] == 1:
-        lead += 1
-    trail = 0
-    while trail < n and flags[n - 1 - trail] == 1:
-        trail += 1
-    best, best_start, best_end, cur, cur_start = 0, None, None, 0, None
-    for i, f in enumerate(flags):
-        if f == 1:
-            if cur == 0:
-                cur_start = dates[i]
-            cur += 1
-            if cur > best:
-                best, best_start, best_end = cur, cur_start, dates[i]
-        else:
-            cur = 0
-    lead_end = dates[lead - 1] if lead else None
-    trail_start = dates[n - trail] if trail else None
-    return lead, lead_end, trail, trail_start, best, best_start, best_end
-
-
-def summarise_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One summary row per (partition, network) piece; input is sorted within the partition."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    part = pd.concat(frames, ignore_index=True)
-    rows = []
-    for (network, pid), piece in part.groupby(["code_reseau", "part"], sort=False):
-        lead, lead_end, trail, trail_start, best, best_start, best_end = _runs(
-            piece["nc"].tolist(), piece["date_prelevement"].tolist()
-        )
-        rows.append((network, pid, len(piece), lead, lead_end, trail, trail_start, best, best_start, best_end))
-    yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE_SCHEMA.split(", ")])
-
-
-def combine_pieces(pieces: pd.DataFrame) -> pd.DataFrame:
-    """Join a network's pieces in partition order into its longest and current runs."""
-    pieces = pieces.sort_values("part")
-    best, best_start, best_end = 0, None, None
-    carry, carry_start = 0, None
-    total = 0
-    for p in pieces.itertuples(index=False):
-        total += int(p.n)
-        # A run crossing into this piece: the carried run plus this piece's leading run.
-        if carry and p.lead_run:
-            joined = carry + int(p.lead_run)
-            if joined > best:
-                best, best_start, best_end = joined, carry_start, p.lead_end
-        if int(p.best_run) > best:
-            best, best_start, best_end = int(p.best_run), p.best_start, p.best_end
-        if int(p.lead_run) == int(p.n):
-            # The whole piece is non-compliant: the carried run goes on.
-            if carry == 0:
-                carry_start = p.trail_start
-            carry += int(p.n)
-        else:
-            carry, carry_start = int(p.trail_run), p.trail_start
-    network = pieces["code_reseau"].iloc[0]
-    return pd.DataFrame(
-        [(network, total, best, best_start, best_end, carry)],
-        columns=[c.split()[0] for c in STREAK_SCHEMA.split(", ")],
-    )
+from aqualake.operators.ids import surrogate_key
 
 
 def network_compliance_streaks(samples: DataFrame) -> DataFrame:
@@ -105,18 +22,31 @@ def network_compliance_streaks(samples: DataFrame) -> DataFrame:
     Evaluated samples are those flagged ``C`` or ``N``, ordered by date then id;
     a sample listed twice on one network counts once (non-compliant if any row is).
     """
-    ship_package_code()
     evaluated = (
         samples.where(F.col("conformite_bacterio").isin("C", "N"))
         .groupBy("code_reseau", "date_prelevement", "id_prelevement")
-        .agg(F.max((F.col("conformite_bacterio") == "N").cast("int")).alias("nc"))
+        .agg(F.max(F.col("conformite_bacterio") == "N").alias("non_compliant"))
+    )
+    numbered = surrogate_key(evaluated, "place", ["code_reseau", "date_prelevement", "id_prelevement"])
+    failed = surrogate_key(numbered.where("non_compliant"), "failed_place", ["place"])
+    runs = failed.groupBy("code_reseau", F.col("place") - F.col("failed_place")).agg(
+        F.count(F.lit(1)).alias("length"),
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+        F.min("date_prelevement").alias("start"),
+        F.max("date_prelevement").alias("end"),
+    )
+    per_network = runs.groupBy(F.col("code_reseau").alias("_network")).agg(
+        F.max(F.struct("length", -F.col("first_place"), "start", "end")).alias("longest"),
+        F.max(F.struct("last_place", "length")).alias("latest"),
     )
-    order = [F.col("code_reseau"), F.col("date_prelevement"), F.col("id_prelevement")]
-    parts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        evaluated.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("part", F.spark_partition_id())
+    totals = numbered.groupBy("code_reseau").agg(F.count(F.lit(1)).alias("nb_prelevements"), F.max("place").alias("end_place"))
+    still_open = F.when(F.col("latest.last_place") == F.col("end_place"), F.col("latest.length"))
+    return totals.join(per_network, F.col("code_reseau").eqNullSafe(F.col("_network")), "left").select(
+        "code_reseau",
+        "nb_prelevements",
+        F.coalesce("longest.length", F.lit(0)).cast("long").alias("plus_longue_serie"),
+        F.col("longest.start").alias("debut_serie"),
+        F.col("longest.end").alias("fin_serie"),
+        F.coalesce(still_open, F.lit(0)).cast("long").alias("serie_en_cours"),
     )
-    pieces = ranged.mapInPandas(summarise_pieces, PIECE_SCHEMA)
-    return pieces.groupBy("code_reseau").applyInPandas(combine_pieces, STREAK_SCHEMA)
