@@ -15,7 +15,7 @@ from aqualake.streaming import pages, status
 
 # Version of the streams' state layout: a change to a stateful operator's
 # state gets new checkpoint folders instead of resuming an incompatible one.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -58,9 +58,12 @@ def stream_daily_api_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_noncompliance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per API sample with a non-compliant result, with its details so far."""
+    """One alert per API sample with a non-compliant result, with its details so far.
+
+    The ``raised`` folder beside the log holds each alert once, for whoever sends them.
+    """
     root = _stream_root(spark, data_dir, "alerts")
     alerts = status.noncompliance_alerts(_landed_stream(spark, data_dir))
-    status.write_change_log(alerts, f"{root}/log", f"{root}/checkpoint")
+    status.write_alerts(alerts, f"{root}/log", f"{root}/raised", f"{root}/checkpoint")
     latest = status.latest_versions(spark, f"{root}/log", ["code_prelevement"], alerts.schema)
     return latest.select("code_prelevement", "code_commune", "date_prelevement", "premiere_detection", "nb_lignes_nc")

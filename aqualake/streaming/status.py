@@ -9,10 +9,12 @@ of each key in the log. Late rows simply update their key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aqualake.functions.dates import parse_iso_date_time, utc_day
 from aqualake.functions.status import COMPLIANT, NON_COMPLIANT, NOT_EVALUATED, any_flag_equals
@@ -30,13 +32,8 @@ def _cleaned(stream: DataFrame) -> DataFrame:
     ).where(F.col("code_prelevement").isNotNull())
 
 
-def write_change_log(updates: DataFrame, log: str, checkpoint: str) -> None:
-    """Append each micro-batch of updated keys to ``log/batch_id=N`` (idempotent), then stop
-    once everything available is processed."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-
+def _run_batches(updates: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand each micro-batch of updated keys to ``write_batch``; stop once everything available is processed."""
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(write_batch)
@@ -47,19 +44,46 @@ def write_change_log(updates: DataFrame, log: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def latest_versions(spark: SparkSession, log: str, keys: Sequence[str], schema) -> DataFrame:
-    """The latest logged version of each key."""
-    from pyspark.sql.types import LongType, StructField, StructType
+def write_change_log(updates: DataFrame, log: str, checkpoint: str) -> None:
+    """Append each micro-batch of updated keys to ``log/batch_id=N`` (idempotent)."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+    _run_batches(updates, write_batch, checkpoint)
+
 
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+def write_alerts(alerts: DataFrame, log: str, raised: str, checkpoint: str) -> None:
+    """Keep the change log of all alerts, and write each alert once to ``raised/batch_id=N``,
+    in the batch that first brings its sample. A replayed batch rewrites its own folders."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        # Read back: a second use of the batch itself would run its stateful plan again.
+        updated = spark.read.schema(batch.schema).parquet(f"{log}/batch_id={batch_id}")
+        earlier = read_log(spark, raised, batch.schema).where(F.col("batch_id") < batch_id).select("code_prelevement")
+        updated.join(earlier, "code_prelevement", "left_anti").write.mode("overwrite").parquet(f"{raised}/batch_id={batch_id}")
+
+    _run_batches(alerts, write_batch, checkpoint)
+
+
+def read_log(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
+    """All rows of a log with their ``batch_id``; no rows before the first batch."""
+    full = StructType([*schema.fields, StructField("batch_id", LongType())])
     try:
-        logged = spark.read.schema(full).parquet(log)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+        return spark.read.schema(full).parquet(log)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], full)
         raise
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return logged.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn", "batch_id")
+
+
+def latest_versions(spark: SparkSession, log: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The latest logged version of each key; the versions of a key are combined before the shuffle."""
+    values = [c for c in schema.names if c not in keys]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("_newest")
+    return read_log(spark, log, schema).groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*schema.names)
 
 
 def sample_day_flags(stream: DataFrame) -> DataFrame:
@@ -88,13 +112,3 @@ def noncompliance_alerts(stream: DataFrame) -> DataFrame:
         F.min("ingestion_timestamp").alias("premiere_detection"),
         F.count(F.lit(1)).alias("nb_lignes_nc"),
     )
-
-
-def first_alerts(spark: SparkSession, log: str, schema) -> DataFrame:
-    """Each alert once: the version logged in the batch that first raised it."""
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    logged = spark.read.schema(full).parquet(log)
-    first = Window.partitionBy("code_prelevement").orderBy(F.col("batch_id").asc())
-    return logged.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")

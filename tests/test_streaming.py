@@ -1,7 +1,7 @@
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from aqualake.sources import api as pages
 from aqualake.streaming import pages as stream_pages
@@ -51,13 +51,10 @@ def test_daily_status_and_alerts_match_batch(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
     alerts = status.noncompliance_alerts(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src))
-    status.write_change_log(alerts, f"{scratch_dir}/alog", f"{scratch_dir}/ackpt")
+    status.write_alerts(alerts, f"{scratch_dir}/alog", f"{scratch_dir}/raised", f"{scratch_dir}/ackpt")
     latest = status.latest_versions(spark, f"{scratch_dir}/alog", ["code_prelevement"], alerts.schema)
     expected_alerts = status.noncompliance_alerts(spark.read.parquet(src))
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, expected_alerts.collect()))
-    firsts = status.first_alerts(spark, f"{scratch_dir}/alog", alerts.schema)
-    assert firsts.count() == firsts.select("code_prelevement").distinct().count() == latest.count()
-    assert firsts.where(F.col("code_prelevement").isNull()).count() == 0
 
 
 def test_daily_status_resumes_after_a_stop(spark, small_dir, scratch_dir):
@@ -82,3 +79,21 @@ def test_daily_status_resumes_after_a_stop(spark, small_dir, scratch_dir):
     resumed = sorted(map(tuple, run().collect()))
     expected = sorted(map(tuple, status.daily_status(status.sample_day_flags(spark.read.parquet(src))).collect()))
     assert resumed == expected
+
+
+def test_each_alert_is_raised_once(spark, scratch_dir):
+    # Made-up results: sample A fails in all three batches, B from the second on, C never.
+    flags = list(status.STATUS_FLAGS)
+    names = ["code_prelevement", "code_commune", "date_prelevement", *flags, "ingestion_timestamp"]
+    schema = ", ".join(f"{n} string" for n in names[:-1]) + ", ingestion_timestamp timestamp"
+    source = f"{scratch_dir}/landed"
+    for day, failing in enumerate(["A", "AB", "AB"], start=1):
+        rows = [(s, "58001", "2024-03-01 08:00:00", *["N" if s in failing else "C"] * len(flags), datetime(2024, 3, day)) for s in "ABC"]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        alerts = status.noncompliance_alerts(stream)
+        status.write_alerts(alerts, f"{scratch_dir}/log", f"{scratch_dir}/raised", f"{scratch_dir}/checkpoint")
+    raised = status.read_log(spark, f"{scratch_dir}/raised", alerts.schema)
+    assert sorted((r.code_prelevement, r.premiere_detection.day) for r in raised.collect()) == [("A", 1), ("B", 2)]
+    latest = status.latest_versions(spark, f"{scratch_dir}/log", ["code_prelevement"], alerts.schema)
+    assert sorted((r.code_prelevement, r.nb_lignes_nc) for r in latest.collect()) == [("A", 3), ("B", 2)]
