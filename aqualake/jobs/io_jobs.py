@@ -48,11 +48,13 @@ def titlecase_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stations_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History of commune-network supply versions with first and last year seen."""
+    """History of commune-network supply versions with first and last year seen.
+
+    The folder's yearly extracts are merged into the stored history; years that
+    an earlier run merged stay, whether or not the folder still holds them.
+    """
     bronze = fs.bronze_stations(read_feed(spark, data_dir, "udi_links"))
-    merged = history.merge_station_years(None, history.station_version_years(bronze))
-    latest = history.latest_file_year(bronze)
-    return store_for(spark, data_dir).write(history.station_history(merged, latest), "silver", "stations_history")
+    return history.merge_station_extracts(store_for(spark, data_dir), bronze)
 
 
 def kpi_sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aqualake.session import dataset_root
+from aqualake.sources.tables import LayerStore
 from aqualake.streaming import pages, status
 
 # Version of the streams' state layout: a change to a stateful operator's
@@ -18,8 +19,9 @@ from aqualake.streaming import pages, status
 STATE_LAYOUT = "v2"
 
 
-def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{dataset_root(spark, data_dir)}/streams/{STATE_LAYOUT}/{name}"
+def _stream_store(spark: SparkSession, data_dir: str) -> LayerStore:
+    """Holds one folder per stream, with its checkpoint and tables."""
+    return LayerStore(spark, f"{dataset_root(spark, data_dir)}/streams/{STATE_LAYOUT}")
 
 
 def _feed_path(data_dir: str, name: str) -> str:
@@ -33,10 +35,8 @@ def _feed_pattern(data_dir: str, name: str) -> str:
 
 def stream_api_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest page responses continuously into the bronze result table."""
-    root = _stream_root(spark, data_dir, "results_ingest")
-    return pages.ingest_responses(
-        spark, _feed_pattern(data_dir, "page_responses"), f"{root}/sink", f"{root}/checkpoint"
-    )
+    sink, checkpoint = [_stream_store(spark, data_dir).path("results_ingest", part) for part in ("sink", "checkpoint")]
+    return pages.ingest_responses(spark, _feed_pattern(data_dir, "page_responses"), sink, checkpoint)
 
 
 def _landed_stream(spark: SparkSession, data_dir: str):
@@ -50,11 +50,10 @@ def _landed_stream(spark: SparkSession, data_dir: str):
 
 def stream_daily_api_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day counts of API samples by final compliance status."""
-    root = _stream_root(spark, data_dir, "daily_status")
+    store = _stream_store(spark, data_dir)
     flags = status.sample_day_flags(_landed_stream(spark, data_dir))
-    status.write_change_log(flags, f"{root}/log", f"{root}/checkpoint")
-    latest = status.latest_versions(spark, f"{root}/log", ["code_prelevement", "jour"], flags.schema)
-    return status.daily_status(latest)
+    status.write_change_log(flags, store.path("daily_status", "log"), store.path("daily_status", "checkpoint"))
+    return status.daily_status(status.latest_versions(store, "daily_status", ["code_prelevement", "jour"], flags.schema))
 
 
 def stream_noncompliance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,8 @@ def stream_noncompliance_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
     The ``raised`` folder beside the log holds each alert once, for whoever sends them.
     """
-    root = _stream_root(spark, data_dir, "alerts")
+    store = _stream_store(spark, data_dir)
     alerts = status.noncompliance_alerts(_landed_stream(spark, data_dir))
-    status.write_alerts(alerts, f"{root}/log", f"{root}/raised", f"{root}/checkpoint")
-    latest = status.latest_versions(spark, f"{root}/log", ["code_prelevement"], alerts.schema)
+    status.write_alerts(alerts, *[store.path("alerts", part) for part in ("log", "raised", "checkpoint")])
+    latest = status.latest_versions(store, "alerts", ["code_prelevement"], alerts.schema)
     return latest.select("code_prelevement", "code_commune", "date_prelevement", "premiere_detection", "nb_lignes_nc")

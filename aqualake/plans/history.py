@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from aqualake.operators.dedup import dedup_by_key
 from aqualake.operators.ids import surrogate_key
 from aqualake.plans import file_star as fs
+from aqualake.session import checkpoint_dir
+from aqualake.sources.tables import LayerStore
 
 STATION_VERSION_KEY = ("code_commune", "code_reseau", "debut_alim")
 
@@ -27,10 +29,17 @@ def station_version_years(bronze_stations: DataFrame) -> DataFrame:
     )
 
 
-def merge_station_years(history: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of version-years into the history: a set union, so merging
-    yearly files one at a time, in any order, gives the same table."""
-    return batch if history is None else history.unionByName(batch).distinct()
+def merge_station_extracts(store: LayerStore, bronze_stations: DataFrame) -> DataFrame:
+    """Merge yearly extracts into the stored history and return the history.
+
+    The store keeps the versions seen in each file year, one partition a year.
+    An extract replaces its own year only: earlier files are not read again, and
+    merging the files one at a time, in any order or twice, gives the same table.
+    """
+    seen = store.write_partitions(station_version_years(bronze_stations), "silver", "station_version_years", ["annee"])
+    known = [latest_file_year(bronze_stations), seen.agg(F.max("annee")).first()[0]]
+    latest = max((year for year in known if year is not None), default=None)
+    return store.write(station_history(seen, latest), "silver", "stations_history")
 
 
 def latest_file_year(bronze_stations: DataFrame) -> int | None:
@@ -76,9 +85,11 @@ def upsert_results(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
     Matching keys take the batch's values and keep their id; new keys get ids
     after the current maximum, in ascending key order; rows absent from the
-    batch are unchanged. One full outer join on the key does the matching.
+    batch are unchanged. One full outer join on the key does the matching; its
+    result is checkpointed, as old and new keys are then read separately.
     Applying the same batch twice gives the same table.
     """
+    checkpoint_dir(existing.sparkSession)
     value_cols = [c for c in existing.columns if c not in RESULT_KEY and c != "parametres_id"]
     b = batch.select(*RESULT_KEY, *[F.col(c).alias(f"_b_{c}") for c in value_cols]).withColumn("_in_batch", F.lit(True))
     merged = existing.join(b, list(RESULT_KEY), "full_outer")
@@ -86,7 +97,7 @@ def upsert_results(existing: DataFrame, batch: DataFrame) -> DataFrame:
         "parametres_id",
         *RESULT_KEY,
         *[F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in value_cols],
-    )
+    ).checkpoint()
     kept = merged.where(F.col("parametres_id").isNotNull())
     new = merged.where(F.col("parametres_id").isNull()).drop("parametres_id")
     # The current maximum id is one number: compute it once and inline it.
@@ -95,3 +106,9 @@ def upsert_results(existing: DataFrame, batch: DataFrame) -> DataFrame:
         "parametres_id", (F.lit(top) + F.col("_rank")).cast("long")
     )
     return kept.unionByName(numbered.drop("_rank")).select(*existing.columns)
+
+
+def update_results(store: LayerStore, bronze_results: DataFrame) -> DataFrame:
+    """Upsert a batch of bronze results into the stored silver result table itself."""
+    batch = clean_result_batch(bronze_results)
+    return store.update("silver", "results", lambda existing: upsert_results(existing, batch))

@@ -7,10 +7,11 @@ table as an uninterrupted run.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class LayerStore:
@@ -39,6 +40,34 @@ class LayerStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(layer, name))
 
+    def write_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> DataFrame:
+        """Replace only the partitions that ``df`` has rows for and return the whole table."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path(layer, name))
+        return self.read(layer, name, schema=df.schema)
+
+    def update(
+        self, layer: str, name: str, change: Callable[[DataFrame], DataFrame], schema: StructType | None = None
+    ) -> DataFrame:
+        """Replace a table by ``change`` of itself and return it.
+
+        The changed table is first written whole beside the old one
+        (``<name>_next``), then takes its place. A replacement that was cut
+        short leaves no ``_SUCCESS`` file; the next update then starts from the
+        whole copy. With ``schema``, a table that does not exist yet counts as
+        empty.
+        """
+        beside = f"{name}_next"
+        if self.exists(layer, f"{name}/_SUCCESS"):
+            current = self.read(layer, name)
+        elif self.exists(layer, f"{beside}/_SUCCESS"):
+            current = self.write(self.read(layer, beside), layer, name)
+        elif schema is not None:
+            current = self.spark.createDataFrame([], schema)
+        else:
+            raise FileNotFoundError(f"no table to update at {self.path(layer, name)}")
+        return self.write(self.write(change(current), layer, beside), layer, name)
+
     def exists(self, layer: str, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))

@@ -20,6 +20,7 @@ from aqualake.functions.dates import parse_iso_date_time, utc_day
 from aqualake.functions.status import COMPLIANT, NON_COMPLIANT, NOT_EVALUATED, any_flag_equals
 from aqualake.functions.text import clean_text
 from aqualake.plans.api_star import STATUS_FLAGS
+from aqualake.sources.tables import LayerStore
 
 
 def _cleaned(stream: DataFrame) -> DataFrame:
@@ -79,11 +80,28 @@ def read_log(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
         raise
 
 
-def latest_versions(spark: SparkSession, log: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """The latest logged version of each key; the versions of a key are combined before the shuffle."""
-    values = [c for c in schema.names if c not in keys]
+def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key with the highest ``batch_id``; the versions of a key are combined before the shuffle."""
+    values = [c for c in versions.columns if c not in keys]
     newest = F.max_by(F.struct(*values), "batch_id").alias("_newest")
-    return read_log(spark, log, schema).groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*schema.names)
+    return versions.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*versions.columns)
+
+
+def latest_versions(store: LayerStore, stream: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The latest version of each key in the log ``<stream>/log`` of ``store``.
+
+    They are kept in the table ``<stream>/current`` with the batch each comes
+    from, so a later call reads that table and the batches after it, not the
+    whole log.
+    """
+    logged = read_log(store.spark, store.path(stream, "log"), schema)
+
+    def catch_up(current: DataFrame) -> DataFrame:
+        done = current.agg(F.max("batch_id")).first()[0]
+        later = logged if done is None else logged.where(F.col("batch_id") > done)
+        return _newest(current.unionByName(later), keys)
+
+    return store.update(stream, "current", catch_up, schema=logged.schema).select(*schema.names)
 
 
 def sample_day_flags(stream: DataFrame) -> DataFrame:

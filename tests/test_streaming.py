@@ -4,6 +4,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 
 from aqualake.sources import api as pages
+from aqualake.sources.tables import LayerStore
 from aqualake.streaming import pages as stream_pages
 from aqualake.streaming import status
 
@@ -44,15 +45,15 @@ def test_daily_status_and_alerts_match_batch(spark, small_dir, scratch_dir):
     schema = spark.read.parquet(src).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
     flags = status.sample_day_flags(stream)
-    status.write_change_log(flags, f"{scratch_dir}/log", f"{scratch_dir}/ckpt")
-    got = status.daily_status(status.latest_versions(spark, f"{scratch_dir}/log", ["code_prelevement", "jour"], flags.schema))
+    status.write_change_log(flags, f"{scratch_dir}/days/log", f"{scratch_dir}/ckpt")
+    got = status.daily_status(status.latest_versions(LayerStore(spark, scratch_dir), "days", ["code_prelevement", "jour"], flags.schema))
     batch_flags = status.sample_day_flags(spark.read.parquet(src))
     expected = status.daily_status(batch_flags)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
     alerts = status.noncompliance_alerts(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src))
-    status.write_alerts(alerts, f"{scratch_dir}/alog", f"{scratch_dir}/raised", f"{scratch_dir}/ackpt")
-    latest = status.latest_versions(spark, f"{scratch_dir}/alog", ["code_prelevement"], alerts.schema)
+    status.write_alerts(alerts, f"{scratch_dir}/alerts/log", f"{scratch_dir}/raised", f"{scratch_dir}/ackpt")
+    latest = status.latest_versions(LayerStore(spark, scratch_dir), "alerts", ["code_prelevement"], alerts.schema)
     expected_alerts = status.noncompliance_alerts(spark.read.parquet(src))
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, expected_alerts.collect()))
 
@@ -68,8 +69,8 @@ def test_daily_status_resumes_after_a_stop(spark, small_dir, scratch_dir):
     def run():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(visible)
         flags = status.sample_day_flags(stream)
-        status.write_change_log(flags, f"{scratch_dir}/log", f"{scratch_dir}/ckpt")
-        return status.daily_status(status.latest_versions(spark, f"{scratch_dir}/log", ["code_prelevement", "jour"], flags.schema))
+        status.write_change_log(flags, f"{scratch_dir}/days/log", f"{scratch_dir}/ckpt")
+        return status.daily_status(status.latest_versions(LayerStore(spark, scratch_dir), "days", ["code_prelevement", "jour"], flags.schema))
 
     for name in files[:1]:
         os.link(os.path.join(src, name), os.path.join(visible, name))
@@ -92,8 +93,8 @@ def test_each_alert_is_raised_once(spark, scratch_dir):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(schema).parquet(source)
         alerts = status.noncompliance_alerts(stream)
-        status.write_alerts(alerts, f"{scratch_dir}/log", f"{scratch_dir}/raised", f"{scratch_dir}/checkpoint")
+        status.write_alerts(alerts, f"{scratch_dir}/alerts/log", f"{scratch_dir}/raised", f"{scratch_dir}/checkpoint")
     raised = status.read_log(spark, f"{scratch_dir}/raised", alerts.schema)
     assert sorted((r.code_prelevement, r.premiere_detection.day) for r in raised.collect()) == [("A", 1), ("B", 2)]
-    latest = status.latest_versions(spark, f"{scratch_dir}/log", ["code_prelevement"], alerts.schema)
+    latest = status.latest_versions(LayerStore(spark, scratch_dir), "alerts", ["code_prelevement"], alerts.schema)
     assert sorted((r.code_prelevement, r.nb_lignes_nc) for r in latest.collect()) == [("A", 3), ("B", 2)]
