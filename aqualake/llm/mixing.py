@@ -129,10 +129,12 @@ def take_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     words from them.
     """
     chosen = mix.where("taken > 0").groupBy("row_key").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    rows = docs.withColumn("_row_key", _row_key()).join(chosen, F.col("_row_key") == F.col("row_key"))
+    # Each document travels as one value, so that its columns can have any names.
+    keyed = docs.select(F.struct("*").alias("doc"), _row_key().alias("_row_key"))
+    rows = keyed.join(chosen, F.col("_row_key") == F.col("row_key"))
     rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-    words = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
+    words, whole = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"), F.col("doc")["text"]
     # One piece per word, each with the white space before it.
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(words < F.col("_size"), F.array_join(F.slice(pieces, 1, words.cast("int")), "")).otherwise(F.col("text"))
-    return rows.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    pieces = F.split(whole, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(words < F.col("_size"), F.array_join(F.slice(pieces, 1, words.cast("int")), "")).otherwise(whole)
+    return rows.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -225,3 +225,66 @@ def test_pipeline_stages_keep_columns(spark, small_dir):
     mixed = corpus_pipeline.mix_sources(spark, hidden, small_dir)
     assert good.columns == hidden.columns == mixed.columns == docs.columns and mixed.count() > 0
     assert [name for name, _ in corpus_pipeline.STAGES][-1] == "packing"
+
+
+def test_one_document_of_each_group_stays(spark, docs, scratch_dir):
+    import corpus_pipeline
+
+    docs.withColumn("_row", F.lit("other")).withColumn("row", F.lit("another")).write.parquet(f"{scratch_dir}/docs")
+    stored = spark.read.parquet(f"{scratch_dir}/docs")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, stored, scratch_dir)
+    assert kept.columns == stored.columns
+    rows = kept.collect()
+    assert {(r["_row"], r["row"]) for r in rows} == {("other", "another")}
+    # The first three texts are near copies, and the first is stored twice.
+    ids = [r.doc_id for r in rows]
+    assert len([i for i in ids if i in (0, 1, 2)]) == 1
+    assert set(range(3, 6)) <= set(ids) and set(range(8, 40)) <= set(ids)
+
+
+CLASHING = ("size", "node", "start", "kept", "shard", "row_key", "_row", "chunk", "key", "name", "bucket", "ids")
+
+
+def every_operator(spark, docs, folder):
+    """Each operator on documents as a function that returns its rows."""
+    tokenizer = tokenizer_text()
+
+    def stored():
+        wavelet.write_token_store(docs, f"{folder}/tokens", tokenizer, end_id=2)
+        return wavelet.read_token_store(spark, f"{folder}/tokens").drop("ids")
+
+    return {
+        "token store": stored,
+        "packing": lambda: packing.pack_documents(docs, tokenizer, end_id=0).drop("ids", "sequence_id"),
+        "verdicts": lambda: cascade.judge_documents(docs, cascade.order_rules(docs)),
+        "filter": lambda: cascade.filter_documents(docs, cascade.order_rules(docs)).select("doc_id", "text"),
+        "secrets": lambda: secrets.find_secrets(docs, secrets.fit_model(docs)).select("doc_id"),
+        "mix": lambda: mixing.mix_sources(docs),
+        "mixed texts": lambda: mixing.take_documents(docs, mixing.mix_sources(docs)).select("doc_id", "text"),
+        "scores": lambda: ppm.score_documents(docs.withColumn("chunk", F.lit(1)), "chunk").select("doc_id", "n_tokens", "n_known"),
+        "shards": lambda: hilbert.curve_shards(docs, {"doc_id": F.col("doc_id")}, 3, ["doc_id", "text"]).select("doc_id", "shard", "slot"),
+        "components": lambda: jaccard.linked_components(docs),
+    }
+
+
+def test_operators_take_an_empty_table(spark, docs, scratch_dir):
+    failed = {}
+    for name, rows in every_operator(spark, docs.limit(0), scratch_dir).items():
+        try:
+            assert rows().count() == 0
+        except Exception as error:  # all operators are named in one report
+            failed[name] = str(error)[:300]
+    assert not failed
+
+
+def test_extra_columns_with_clashing_names_change_nothing(spark, docs, scratch_dir):
+    short = docs.where("doc_id < 9 or doc_id is null").checkpoint()
+    clashing = short.withColumns({c: F.lit("other") for c in CLASHING})
+    plain = every_operator(spark, short, f"{scratch_dir}/plain")
+    failed = {}
+    for name, rows in every_operator(spark, clashing, f"{scratch_dir}/clashing").items():
+        try:
+            assert sorted(map(str, rows().collect())) == sorted(map(str, plain[name]().collect()))
+        except Exception as error:  # all operators are named in one report
+            failed[name] = str(error)[:300]
+    assert not failed
