@@ -33,10 +33,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     missing ids do no harm. Texts without words are linked to nothing and stay.
     """
     ship_package_code()
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = jaccard.linked_components(rows.select(F.col("_row").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
-    return rows.join(first, F.col("_row") == F.col("_first"), "left_semi").select(*docs.columns)
+    # Each document travels as one value, so that its columns can have any names.
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    groups = jaccard.linked_components(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first"))
+    return rows.join(first, F.col("row") == F.col("first"), "left_semi").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
