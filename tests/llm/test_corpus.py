@@ -242,6 +242,18 @@ def test_one_document_of_each_group_stays(spark, docs, scratch_dir):
     assert set(range(3, 6)) <= set(ids) and set(range(8, 40)) <= set(ids)
 
 
+def test_copies_that_share_four_fifths_of_their_shingles_are_near(spark, scratch_dir):
+    import corpus_pipeline
+
+    words = [f"word{k}" for k in range(50)]
+    changed = words[:25] + ["changed"] + words[26:]  # 41 of 51 five-word shingles are shared, 43 of 51 four-word ones
+    apart = words[:15] + ["changed"] + words[16:35] + ["again"] + words[36:]
+    rows = [(k, " ".join(w)) for k, w in enumerate((words, changed, apart))]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{scratch_dir}/docs")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(f"{scratch_dir}/docs"), scratch_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 CLASHING = ("size", "node", "start", "kept", "shard", "row_key", "_row", "chunk", "key", "name", "bucket", "ids")
 
 
