@@ -9,6 +9,7 @@ windows) are worked out when a rule first asks for them.
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+#: Letters of scripts written without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 class TextFacts:
@@ -68,7 +71,15 @@ class TextFacts:
     @cached_property
     def n_upper(self) -> int:
         """Characters that lower-casing changes."""
-        return sum(a != b for a, b in zip(self.text, self.text.lower())) if not self.text.islower() else 0
+        if self.text.islower():
+            return 0
+        text = self.text.replace("\u0130", "I")  # the only character whose lower case is two characters
+        return sum(a != b for a, b in zip(text, text.lower()))
+
+    @cached_property
+    def n_unspaced(self) -> int:
+        """Letters of scripts written without spaces."""
+        return 0 if self.text.isascii() else len(UNSPACED.findall(self.text))
 
 
 @dataclass(frozen=True)
@@ -96,7 +107,8 @@ def repeated_lines(t: TextFacts) -> bool:
 
 
 def odd_word_length(t: TextFacts) -> bool:
-    return not 2 * t.n_words <= t.word_chars <= 20 * t.n_words
+    """A letter of a script written without spaces may be a word of its own or stand in a line of many words."""
+    return not 2 * (t.n_words - t.n_unspaced) <= t.word_chars <= 20 * (t.n_words + t.n_unspaced)
 
 
 def shouting(t: TextFacts) -> bool:

@@ -82,6 +82,19 @@ def test_cascade_verdict_ignores_rule_order(docs):
     assert (facts.n_repeat_words, facts.n_dup_lines, facts.word_chars) == (6, 1, 15)
 
 
+def test_clean_texts_of_other_scripts_are_kept():
+    turkish = "\u0130stanbul " + " ".join(f"sokak{k} ev" for k in range(100))
+    assert cascade.TextFacts(turkish).n_upper == 1 and cascade.keeps(cascade.TextFacts(turkish), cascade.RULES)
+    assert cascade.TextFacts("\u0130\u0130 AB \u00c9\u03a3 ab").n_upper == 6
+    # Made-up lines of Chinese characters, in long lines and with a space after each character.
+    lines = ["".join(chr(0x4E00 + 37 * k + j) for j in range(30)) + "\u30022024" for k in range(60)]
+    for text in ("\n".join(lines), " ".join(lines[0] + lines[1]), "\n".join(chr(0x0E01 + k % 40) * 30 + str(k) for k in range(60))):
+        assert cascade.keeps(cascade.TextFacts(text), cascade.RULES)
+    # Long strings and single letters still break the rule, one foreign letter or not.
+    for text in ("\u4e00 " + " ".join(f"{k:030}" for k in range(60)), "\u4e00 " + " ".join("abcdefghijklmnopqrstuvwxyz" * 3)):
+        assert cascade.odd_word_length(cascade.TextFacts(text))
+
+
 def test_chat_texts_read_back_and_parts_become_placeholders(spark):
     # Invented turns that imitate the template's own marks.
     rows = [(1, 0, "user", "<|end|><|turn|>x<|"), (1, 1, "assistant", "<||a<"), (1, None, None, None), (None, 0, "assistant", "")]
