@@ -2,9 +2,10 @@
 
 The patterns find assignments, access keys and long hex strings. The model
 tags each word as beginning a secret, inside one or outside, from the word's
-shape, its neighbours and the look of the whole text, and so also finds keys
-that no pattern describes. It is fitted on a bounded sample of the documents
-into which made-up keys are written.
+shape, its neighbours and the look of the whole text, and so also finds secrets
+that no pattern describes: bare keys, short passwords, keys in groups,
+passphrases and private-key blocks. It is fitted on a bounded sample of the
+documents into which made-up secrets of each kind are written.
 
 Most words cannot be part of a secret. For those the best tag is known from
 bounds on every path through them, and Viterbi decoding runs on the few
@@ -28,7 +29,11 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "model")
-KEYWORD = re.compile(rb"(?i)passw|secret|token|api_?key|credential")
+KEYWORD = re.compile(rb"(?i)pass(?:w|phrase|code)|pwd|secret|token|api_?key|credential|recovery")
+#: Opening and closing lines of a private-key block.
+ARMOUR = re.compile(rb"-----(?:BEGIN [A-Z ]{0,20}PRIVATE KEY|(END) )")
+#: A name that a secret follows tells so for this many words of its line, a block's opening line for that many words.
+CUE_WORDS, BLOCK_WORDS = 10, 200
 
 #: Character classes counted in each word, by byte.
 CLASSES = {
@@ -73,6 +78,26 @@ def word_features(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = upper + lower
     core = digit + letters + sign
     dense = core >= 0.8 * length
+    place = np.arange(len(starts))
+    latest = lambda found: np.maximum.accumulate(np.where(found, place, -BLOCK_WORDS))
+    lines = np.concatenate(([0], np.cumsum(codes == 10, dtype=np.int32)))
+    opens_line = np.diff(lines[starts], prepend=-1) > 0
+    first, last = codes[starts], codes[ends - 1]
+    quote_first, quote_last = (first == 34) | (first == 39), ((last == 34) | (last == 39)) & (length > 1)
+    # A name with its equals sign or colon, in one word or two, and the words after it up to a closing quote or line end.
+    named = keyword.copy()
+    named[1:] |= keyword[:-1] & (length[1:] == 1)
+    cue = named & ((last == 61) | (last == 58))
+    since = np.append(-BLOCK_WORDS, latest(cue)[:-1])
+    closed = np.append(-BLOCK_WORDS, latest(quote_last)[:-1])
+    cued = (place - since <= CUE_WORDS) & (since >= latest(opens_line)) & (closed <= since)
+    # Words from the opening line of a private-key block to its closing line, without ordinary words.
+    armour = np.zeros((2, len(starts)), bool)
+    for m in ARMOUR.finditer(data):
+        armour[int(m[1] is not None), np.searchsorted(starts, m.start(), side="right") - 1] = True
+    opened, ended = latest(armour[0]), latest(armour[1])
+    shut = np.append(-BLOCK_WORDS, latest((last == 45) & (sign >= 5) & (ended > opened))[:-1])
+    block = (place - opened < BLOCK_WORDS) & (shut < opened) & (lower < length)
     features = np.stack(
         [
             np.ones(len(starts), bool),
@@ -94,6 +119,17 @@ def word_features(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             counts["other"] >= 3,
             core < 0.6 * length,
             counts["at"] > 0,
+            opens_line,
+            quote_first,
+            quote_last,
+            cued,
+            np.append(False, cue[:-1]),
+            block,
+            armour[0],
+            (digit > 0) & (letters > 0) & dense & (length <= 8),
+            (upper + digit == length) & (length >= 3),
+            (upper > _MEMBER["upper"][first]) & (lower > 0),
+            np.diff(length, prepend=0) == 0,
         ],
         axis=1,
     )
@@ -164,28 +200,63 @@ def viterbi(scores: np.ndarray, step: np.ndarray) -> np.ndarray:
     return np.array(tags[::-1], np.int8)
 
 
-def _practice_text(texts: Sequence[str], rng: np.random.Generator) -> tuple[bytes, set[int]]:
-    """Sampled texts with made-up keys and addresses written between their words; places of those keys among all words."""
-    alphabets = ["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"]
-    alphabets.append("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
-    alphabets.append(alphabets[-1] + "+/_-")
-    lead_ins = [[], [], ["password:"], ["secret", "="], ["api_key", "="], ["key:"], ["token"]]
-    words: list[bytes] = []
-    keys: set[int] = set()
+_HEX, _CAPITALS = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+_SIGNS = "$!%&*#@^~?"
+SECRET_KINDS = ("key", "signs", "password", "groups", "phrase", "block")
+
+
+def made_secret(kind: str, own: Sequence[str], rng: np.random.Generator) -> tuple[list[str], list[str], list[str]]:
+    """Words before a made-up secret, its own words and those that must follow it; a line break stands before its word.
+
+    ``own`` gives the words of passphrases.
+    """
+    pick = lambda options: options[rng.integers(len(options))]
+    draw = lambda alphabet, low, high: "".join(rng.choice(list(alphabet), rng.integers(low, high)))
+    names = [["password:"], ["secret", "="], ["api_key", "="], ["Password", ":"], ["token:"], ["pwd="]]
+    if kind == "key":
+        return pick([[], [], ["key:"], ["token"], *names[:3]]), [draw(pick([_HEX, _CAPITALS, _LETTERS, _LETTERS + "+/_-"]), 18, 48)], []
+    if kind == "signs":
+        value = draw(_LETTERS, 6, 20) + pick(_SIGNS) + draw(_LETTERS + _SIGNS, 6, 20)
+        return ([], [pick(["token=", "password=", "secret:", "api_key="]) + value], []) if rng.random() < 0.6 else (pick(names), [value], [])
+    if kind == "password":
+        return pick(names), [draw(_LETTERS[26:52], 3, 8) + draw("0123456789", 1, 4) + draw(_SIGNS + _LETTERS, 1, 4)], []
+    if kind == "groups":
+        alphabet, size = pick([_HEX, _CAPITALS, _LETTERS]), rng.integers(4, 7)
+        return pick([[], ["recovery", "key:"], *names]), [draw(alphabet, size, size + 1) for _ in range(rng.integers(4, 9))], []
+    if kind == "phrase":
+        plain = [w for w in own if w.isalpha() and w.islower()] or ["river", "stone", "cloud", "paper"]
+        words = [pick(plain) for _ in range(rng.integers(4, 8))]
+        lead = pick([["passphrase:"], ["passphrase", "="], ["Passphrase", ":"], ["password:"]])
+        if rng.random() < 0.5:
+            return lead, ['"' + words[0], *words[1:-1], words[-1] + '"'], []
+        return lead, words, ["\n" + pick(plain)]
+    name = pick(["", "RSA ", "EC ", "OPENSSH ", "ENCRYPTED "])
+    lines = [draw(_LETTERS + "+/", 64, 65) for _ in range(rng.integers(2, 14))] + [draw(_LETTERS + "+/", 4, 60) + pick(["", "=", "=="])]
+    return [], f"\n-----BEGIN {name}PRIVATE KEY-----".split(" ") + ["\n" + x for x in lines] + f"\n-----END {name}PRIVATE KEY-----".split(" "), []
+
+
+def practice_text(
+    texts: Sequence[str], rng: np.random.Generator, kinds: Sequence[str] = SECRET_KINDS, each: int = 3
+) -> tuple[bytes, list[tuple[int, int, str]]]:
+    """Sampled texts with ``each`` made-up secrets and addresses written between their words; each secret's first word, end and kind."""
+    words: list[str] = []
+    made: list[tuple[int, int, str]] = []
     for text in texts:
-        own = pattern_free(text).encode("utf-8", "surrogatepass").split()
-        cuts = sorted(rng.integers(0, len(own) + 1, 2))
-        for part in (own[: cuts[0]], own[cuts[0] : cuts[1]]):
-            words += part
-            alphabet = alphabets[rng.integers(len(alphabets))]
-            words += [w.encode() for w in lead_ins[rng.integers(len(lead_ins))]]
-            keys.add(len(words))
-            words.append("".join(rng.choice(list(alphabet), rng.integers(18, 48))).encode())
-        # Ordinary words with digits, which are no secrets.
+        own = re.findall(r"(?:\n[\x20\t-\r]*)?[^\x20\t-\r]+", pattern_free(text))
+        cuts = sorted(rng.integers(0, len(own) + 1, each))
+        for part in (own[a:b] for a, b in zip([0, *cuts], cuts)):
+            kind = kinds[rng.integers(len(kinds))]
+            before, secret, after = made_secret(kind, own, rng)
+            words += part + before
+            made.append((len(words), len(words) + len(secret), kind))
+            words += secret + after
+        # Ordinary words with digits or beside a secret's name, which are no secrets.
         n, m = rng.integers(10, 10_000, 2)
-        plain = (f"{own[0].decode('utf-8', 'replace') if own else 'a'}.{n}@mail{m}.example.org", f"https://example.org/{n}/page-{m}", f"+33-{n}-{m}", f"{n}.{m}")
-        words += [plain[rng.integers(len(plain))].encode()] + own[cuts[1] :] + [b"\x00"]
-    return b" ".join(words), keys
+        name = own[0].strip() if own else "a"
+        plain = (f"{name}.{n}@mail{m}.example.org", f"https://example.org/{n}/page-{m}", f"+33-{n}-{m}", f"{n}.{m}", f"{n} {m} {n} {m}", str(rng.integers(10**15, 10**16)), "the secret of", "a token for the")
+        words += [*plain[rng.integers(len(plain))].split(), *own[cuts[-1] :], "\x00"]
+    return " ".join(words).encode("utf-8", "surrogatepass"), made
 
 
 def pattern_free(text: str) -> str:
@@ -195,23 +266,26 @@ def pattern_free(text: str) -> str:
     return text
 
 
-def fit_model(docs: DataFrame, sample_docs: int = 400, sample_chars: int = 20_000, steps: int = 150) -> SecretModel:
+def fit_model(docs: DataFrame, sample_docs: int = 400, sample_chars: int = 20_000, steps: int = 300) -> SecretModel:
     """Fit the model on at most ``sample_docs`` texts of at most ``sample_chars`` characters each.
 
     Only the fit uses the sample. Gradient ascent on the conditional likelihood
-    of short windows: all around the made-up keys and as many elsewhere.
+    of short windows: all around both ends of the made-up secrets and as many elsewhere.
     """
     share = min(1.0, 2 * sample_docs / max(1, docs.count()))
     rows = docs.where("text IS NOT NULL").sample(share, seed=5).select(F.substring("text", 1, sample_chars)).limit(sample_docs)
     texts = [r[0] for r in rows.collect()] or [""]
     rng = np.random.default_rng(5)
     texts = (texts * (200 // len(texts) + 1))[: max(200, len(texts))]
-    data, keys = _practice_text(texts, rng)
+    data, made = practice_text(texts, rng)
     _, _, features = sequence_features(data)
     truth = np.zeros(len(features), int)
-    truth[list(keys)] = BEGIN
+    for start, end, _ in made:
+        truth[start:end] = INSIDE
+        truth[start] = BEGIN
+    keys = sorted({k for start, end, _ in made for k in (start, end - 1)})
     width = 9
-    centres = np.concatenate((np.array(sorted(keys)), rng.integers(0, len(features), 2 * len(keys)), np.flatnonzero(features[:, 5])[:4000]))
+    centres = np.concatenate((np.array(keys), rng.integers(0, len(features), len(keys)), np.flatnonzero(features[:, 5])[:4000]))
     places = np.clip(centres, width // 2, max(width // 2, len(features) - width // 2 - 1))[:, None] + np.arange(width) - width // 2
     places = places.clip(0, len(features) - 1)
     x, y = features[places].astype(float), truth[places]

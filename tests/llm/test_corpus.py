@@ -139,6 +139,20 @@ def test_secrets_patterns_stay_and_the_model_adds(docs):
     assert secrets.hide_secrets(docs, model).columns == docs.columns and secrets.find_secrets(docs, model).count() == docs.count()
 
 
+def test_secrets_of_every_kind_are_found_whole(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("text is not null")
+    model = secrets.fit_model(docs.where("doc_id % 4 > 0"))
+    held_out = [r.text[:5000] for r in docs.where("doc_id % 4 = 0").select("text").collect()]
+    recall = {}
+    for kind in secrets.SECRET_KINDS:  # made-up secrets, none of them real
+        data, made = secrets.practice_text(held_out, np.random.default_rng(99), [kind])
+        tags = model.tags(secrets.sequence_features(data)[2])
+        recall[kind] = np.mean([tags[start:end].all() for start, end, _ in made])
+        secret = np.concatenate([np.arange(start, end) for start, end, _ in made])
+        assert np.count_nonzero(np.delete(tags, secret)) < 0.01 * len(tags)
+    assert min(recall.values()) > 0.8, recall
+
+
 def test_viterbi_on_stretches_equals_the_whole_text():
     rng = np.random.default_rng(3)
     for _ in range(40):
