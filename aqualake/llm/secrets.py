@@ -32,6 +32,8 @@ KINDS = ("assign", "access", "hex", "model")
 KEYWORD = re.compile(rb"(?i)pass(?:w|phrase|code)|pwd|secret|token|api_?key|credential|recovery")
 #: Opening and closing lines of a private-key block.
 ARMOUR = re.compile(rb"-----(?:BEGIN [A-Z ]{0,20}PRIVATE KEY|(END) )")
+#: Words up to a closing quote that only signs follow.
+QUOTED = re.compile(rb"""([^"']*(["']).*)\2[^\w\x80-\xff]*""", re.DOTALL)
 #: A name that a secret follows tells so for this many words of its line, a block's opening line for that many words.
 CUE_WORDS, BLOCK_WORDS = 10, 200
 
@@ -318,7 +320,7 @@ def fit_model(docs: DataFrame, sample_docs: int = 400, sample_chars: int = 20_00
 def find_spans(texts: Sequence[str | None], model: SecretModel, batch_bytes: int = 2_000_000) -> Iterator[list[tuple[int, int, int]]]:
     """For each text its spans (start, end, kind number), ordered by start, then kind.
 
-    All pattern matches stay; the model adds words that overlap none of them.
+    All pattern matches stay; the model adds spans that are not wholly inside them.
     """
     batch: list[str] = []
     size = 0
@@ -351,15 +353,24 @@ def _find_batch(texts: list[str], model: SecretModel) -> Iterator[list[tuple[int
         spans = pattern_spans(text)
         for start, end in added.get(doc, []):
             data = encoded[doc]
-            inner = data[start:end].strip(b"\"'.,;:()[]{}<>")
+            quoted = QUOTED.fullmatch(data, start, end)
+            inner = data[start : quoted.end(1) if quoted else end].strip(b"\"'.,;:()[]{}<>")
             start = data.index(inner, start)
             low = len(data[:start].decode("utf-8", "surrogatepass"))
             high = low + len(inner.decode("utf-8", "surrogatepass"))
-            if inner and not any(s < high and low < e for s, e, _ in spans):
+            if inner and not _covered(low, high, spans):
                 spans.append((low, high, 3))
         yield sorted(spans, key=lambda s: (s[0], s[2]))
 
 
+def _covered(low: int, high: int, spans: Sequence[tuple[int, int, int]]) -> bool:
+    """Whether ``spans``, ordered by start, together hold all places from ``low`` to ``high``."""
+    for start, end, _ in spans:
+        if start <= low < end:
+            low = end
+    return low >= high
+
+
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``spans``, an array of (``kind``, ``start``, ``end``).
 

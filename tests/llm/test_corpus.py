@@ -153,6 +153,16 @@ def test_secrets_of_every_kind_are_found_whole(spark, small_dir):
     assert min(recall.values()) > 0.8, recall
 
 
+def test_a_secret_is_hidden_beyond_the_end_of_a_pattern(docs):
+    model = secrets.fit_model(docs)
+    # A made-up token, not a real one.
+    text = "then token=Zk81LqP0xTn4$7RvWc2Ys9BdE and"
+    spans = next(secrets.find_spans([text], model))
+    assert (5, 23, 0) in spans and secrets._replace(text, spans, "[SECRET]") == "then [SECRET] and"
+    closed = 'then token = "Zk81LqP0xTn47RvWc2Ys9BdE"### and'
+    assert [k for _, _, k in next(secrets.find_spans([closed], model))] == [0]
+
+
 def test_viterbi_on_stretches_equals_the_whole_text():
     rng = np.random.default_rng(3)
     for _ in range(40):
