@@ -80,4 +80,4 @@ def curve_shards(df: DataFrame, dims: dict[str, Column], shards: int, ties: Sequ
 
 def write_shards(df: DataFrame, path: str) -> None:
     """Write rows with a ``shard`` column, one folder per shard, in slot order."""
-    df.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    df.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")

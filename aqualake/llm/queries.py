@@ -40,16 +40,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all documents into 24 shards along a Hilbert curve over source, size and id."""
+    """Store all documents in 24 shards along a Hilbert curve over source, size and id, and describe them as read back.
+
+    Places are worked out without the texts, which then join them by file and row.
+    """
     checkpoint_dir(spark)
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
+    size, checksum = (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    row = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text", *row)
     dims = {"source": hilbert.text_rank(F.col("source")), "size": F.col("size"), "doc_id": F.col("doc_id")}
-    placed = hilbert.curve_shards(docs.checkpoint(), dims, shards=24, ties=["text_crc32", "doc_id", "size", "source"])
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
+    slim = docs.select("doc_id", "source", size, checksum, "file", "row").checkpoint()
+    placed = hilbert.curve_shards(slim, dims, shards=24, ties=["text_crc32", "doc_id", "size", "source", "file", "row"])
+    whole = docs.join(placed.select("file", "row", "curve", "shard", "slot"), ["file", "row"]).drop("file", "row")
+    path = new_folder(spark, "shards")
+    hilbert.write_shards(whole, path)
+    stored = spark.read.schema(whole.schema).parquet(path)
+    return stored.select(
+        "doc_id", size, checksum, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
     )
 
 

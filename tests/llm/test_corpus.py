@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aqualake.llm import cascade, chat, collisions, hilbert, jaccard, mixing, packing, ppm, secrets, wavelet
+from aqualake.llm import cascade, chat, collisions, hilbert, jaccard, mixing, packing, ppm, queries, secrets, wavelet
 from aqualake.llm.common import tokenizer_text
 from aqualake.session import ship_package_code
 
@@ -229,6 +229,18 @@ def test_hilbert_neighbours_touch_and_shards_are_even(docs):
     assert all(sorted(v) == list(range(len(v))) for v in held.values())
 
 
+def test_shards_hold_every_document_with_its_text(spark, small_dir):
+    layout = queries.curve_layout(spark, small_dir)
+    folders = {f.rsplit("/", 1)[0] for f in layout.inputFiles()}
+    assert {f.rsplit("/", 1)[1] for f in folders} == {f"shard={k}" for k in range(24)}
+    texts = lambda df: sorted(map(str, df.select("doc_id", "source", "text").collect()))
+    assert texts(spark.read.parquet(*folders)) == texts(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    slots = defaultdict(list)
+    for r in layout.collect():
+        slots[r.shard].append(r.slot)
+    assert all(sorted(v) == list(range(len(v))) for v in slots.values())
+
+
 def test_components_against_all_pairs(spark):
     ship_package_code()
     rng = random.Random(8)
