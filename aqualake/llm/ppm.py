@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqualake.session import checkpoint_dir
@@ -59,6 +59,25 @@ def byte_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[wanted], lengths
 
 
+def stored_chunks(docs: DataFrame, limit: int = 1 << 24, run: int = 16) -> DataFrame:
+    """``doc_id``, ``text`` and ``chunk`` of documents read from files.
+
+    A chunk holds runs of rows that lie next to each other in a file, about
+    ``limit`` bytes of text. It follows from the files alone, never from how a
+    scan is split. The places where chunks start are broadcast: one number for
+    each ``limit`` bytes of the corpus.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    runs = docs.select(*place, size.alias("size")).groupBy("file", F.floor(F.col("row") / run).alias("run")).agg(F.sum("size").alias("size"))
+    before = Window.partitionBy("file").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / limit)
+    first = runs.select("file", "run", number.alias("number")).groupBy("file", "number").agg((F.min("run") * run).alias("first"))
+    starts = first.groupBy("file").agg(F.collect_list("first").alias("starts"))
+    placed = docs.select("doc_id", "text", *place).join(F.broadcast(starts), "file")
+    return placed.select("doc_id", "text", F.xxhash64("file", F.size(F.filter("starts", lambda s: s <= F.col("row")))).alias("chunk"))
+
+
 def _slices(doc_ids: list, texts: list, limit: int = 2_000_000) -> Iterator[tuple[list, list[bytes]]]:
     ids, held, size = [], [], 0
     for doc_id, text in zip(doc_ids, texts):
@@ -77,6 +96,14 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
 
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` keys stand among the sorted ``keys``; all must be there."""
+    at = np.searchsorted(keys, wanted)
+    if len(wanted) and (not len(keys) or (keys[np.minimum(at, len(keys) - 1)] != wanted).any()):
+        raise ValueError("a chunk lacks values for keys of its texts: its rows have changed since they were listed")
+    return at
+
+
 def chunk_keys(doc_ids: list, texts: list) -> tuple[np.ndarray, np.ndarray]:
     """All word and byte keys of some documents and how often training documents hold them."""
     keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -154,7 +181,18 @@ def score_documents(docs: DataFrame, chunk: str) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[list, list]] = {}
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            for c, seen in held.items():
+                keys, counts = _summed(*seen)
+                for k in range(0, len(keys), 100_000):
+                    part = keys[k : k + 100_000]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), c)), pa.array(part), pa.array(counts[k : k + 100_000])], ["chunk", "key", "n"])
+
         for batch in batches:
+            if len(held) > 1:  # the rows of the chunks before the last one have passed
+                yield from summed()
+                held.clear()
             for c in np.unique(batch.column("chunk").to_numpy()):
                 part = batch.filter(pa.array(batch.column("chunk").to_numpy() == c))
                 keys, counts = chunk_keys(part.column("doc_id").to_pylist(), part.column("text").to_pylist())
@@ -163,11 +201,7 @@ def score_documents(docs: DataFrame, chunk: str) -> DataFrame:
                 seen[1].append(counts)
                 if len(seen[0]) > 8:
                     held[int(c)] = tuple([x] for x in _summed(*seen))
-        for c, seen in held.items():
-            keys, counts = _summed(*seen)
-            for k in range(0, len(keys), 100_000):
-                part = keys[k : k + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), c)), pa.array(part), pa.array(counts[k : k + 100_000])], ["chunk", "key", "n"])
+        yield from summed()
 
     lists = docs.mapInArrow(listed, "chunk long, key long, n long").checkpoint()
     totals = lists.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
@@ -198,9 +232,9 @@ def score_documents(docs: DataFrame, chunk: str) -> DataFrame:
         rows = []
         for ids, held in _slices(own.column("doc_id").to_pylist(), own.column("text").to_pylist()):
             grams, lengths = byte_keys(held)
-            sums = np.add.reduceat(values_[np.searchsorted(keys, grams)], np.cumsum(lengths) - lengths)
+            sums = np.add.reduceat(values_[_places(keys, grams)], np.cumsum(lengths) - lengths)
             for doc_id, text, score in zip(ids, held, sums):
-                value = values_[np.searchsorted(keys, word_keys(text))]
+                value = values_[_places(keys, word_keys(text))]
                 n = len(value)
                 rows.append((doc_id, is_held_out(doc_id), n, int((value > 0).sum()), tokens, float(value.sum()) - n * unit, float(score)))
         kinds_ = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())

@@ -85,6 +85,4 @@ def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a byte model and by word counts learned from nine tenths of them."""
-    docs = read_table(spark, data_dir, "documents")
-    stored = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    return ppm.score_documents(docs.select("doc_id", "text", stored.alias("chunk")), "chunk")
+    return ppm.score_documents(ppm.stored_chunks(read_table(spark, data_dir, "documents")), "chunk")
