@@ -27,15 +27,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first stored document of each group of near copies.
+    """Keep one document of each group of near copies.
 
-    Near copies share 80 % or more of their five-word shingles.
-    Rows are told apart by their place in the stored table, so repeated and
-    missing ids do no harm. Texts without words are linked to nothing and stay.
+    Near copies share 80 % or more of their five-word shingles. ``docs`` must be
+    read from files: rows are told apart by file and place in it, which stay the
+    same however a later scan is split, so repeated and missing ids do no harm.
+    Null texts and texts without words are linked to nothing and stay.
     """
     ship_package_code()
     # Each document travels as one value, so that its columns can have any names.
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    row = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = docs.select(F.struct("*").alias("doc"), row.alias("row"))
     texts = rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
     groups = jaccard.linked_components(texts, width=5, percent=80)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first"))
