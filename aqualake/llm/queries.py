@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqualake.llm import cascade, collisions, hilbert, jaccard, mixing, packing, ppm, secrets, wavelet
+from aqualake.llm import alignment, cascade, collisions, hilbert, jaccard, mixing, packing, ppm, secrets, transducer, wavelet
 from aqualake.llm.common import new_folder, read_table, tokenizer_text
 from aqualake.session import checkpoint_dir
 
@@ -86,3 +86,15 @@ def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a byte model and by word counts learned from nine tenths of them."""
     return ppm.score_documents(ppm.stored_chunks(read_table(spark, data_dir, "documents")), "chunk")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer on all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    out = alignment.align_tokens(docs, tokenizer_text(), alignment.piece_model(), keep_groups=False)
+    return out.withColumnRenamed("groups", "groups_sha256")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tokens of all documents and tell which exceed a context of 1024."""
+    return transducer.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_text())
