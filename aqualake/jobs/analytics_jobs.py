@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aqualake.jobs.common import file_feeds, file_star, store_for
-from aqualake.plans import analytics, checks, estimates, risk, streaks
+from aqualake.plans import analytics, checks, estimates, outliers, risk, streaks
 from aqualake.session import read_feed
 
 
@@ -127,13 +127,13 @@ def unmatched_station_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample lines dropped by the silver cleaning, with the reason; written next to silver."""
     df = checks.sample_quarantine(read_feed(spark, data_dir, "plv_samples"))
-    return store_for(spark, data_dir).write(df, "silver", "samples_quarantine")
+    return store_for(spark, data_dir, "sample_quarantine").write(df, "silver", "samples_quarantine")
 
 
 def result_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result lines dropped by the silver cleaning, with the reason; written next to silver."""
     df = checks.result_quarantine(read_feed(spark, data_dir, "plv_results"))
-    return store_for(spark, data_dir).write(df, "silver", "results_quarantine")
+    return store_for(spark, data_dir, "result_quarantine").write(df, "silver", "results_quarantine")
 
 
 def file_year_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +171,8 @@ def parameter_limit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_compliance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest run of consecutive non-compliant samples per network, and the open run."""
     return streaks.network_compliance_streaks(file_star(spark, data_dir).silver_samples)
+
+
+def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured values far outside their parameter's usual range."""
+    return outliers.value_outliers(file_star(spark, data_dir).result_rows)

@@ -15,16 +15,17 @@ from aqualake.plans import api_star as api
 from aqualake.plans.api_run import CatalogTables, run_api_chain
 from aqualake.session import dataset_root, read_feed
 from aqualake.sources import api as pages
+from aqualake.sources.tables import LayerStore
 
 
 def _landed_star(spark: SparkSession, data_dir: str) -> api.ApiStar:
     return landed_star(spark, data_dir)
 
 
-def _report_failures(spark: SparkSession, data_dir: str, responses: DataFrame, endpoint: str) -> None:
+def _report_failures(store: LayerStore, responses: DataFrame, endpoint: str) -> None:
     """Write the requests of ``endpoint`` that failed, with page, attempts and last status."""
     audit = pages.fetch_audit(responses).where((F.col("endpoint") == endpoint) & (F.col("issue") == "echec"))
-    store_for(spark, data_dir).write(audit, "bronze_api", f"{endpoint}_failed_requests")
+    store.write(audit, "bronze_api", f"{endpoint}_failed_requests")
 
 
 def api_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +34,9 @@ def api_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The bronze table is replaced whole; failed requests are written beside it.
     """
     responses = read_feed(spark, data_dir, "page_responses")
-    _report_failures(spark, data_dir, responses, pages.STATIONS_ENDPOINT)
-    return store_for(spark, data_dir).write(pages.load_stations(responses), "bronze_api", "communes_udi")
+    store = store_for(spark, data_dir, "api_stations_load")
+    _report_failures(store, responses, pages.STATIONS_ENDPOINT)
+    return store.write(pages.load_stations(responses), "bronze_api", "communes_udi")
 
 
 def api_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +47,9 @@ def api_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
     requests are written beside it.
     """
     responses = read_feed(spark, data_dir, "page_responses")
-    _report_failures(spark, data_dir, responses, pages.RESULTS_ENDPOINT)
-    return store_for(spark, data_dir).write(pages.load_results(responses), "bronze_api", "resultats_dis")
+    store = store_for(spark, data_dir, "api_results_load")
+    _report_failures(store, responses, pages.RESULTS_ENDPOINT)
+    return store.write(pages.load_results(responses), "bronze_api", "resultats_dis")
 
 
 def api_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,22 +71,22 @@ def api_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_bronze_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct nine-field parameter definitions of the landed results."""
-    return store_for(spark, data_dir).write(_landed_star(spark, data_dir).bronze_parameters, "bronze_api", "parametres")
+    return store_for(spark, data_dir, "api_bronze_parameters").write(_landed_star(spark, data_dir).bronze_parameters, "bronze_api", "parametres")
 
 
 def api_silver_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered and tidied parameter definitions."""
-    return store_for(spark, data_dir).write(_landed_star(spark, data_dir).silver_parameters, "silver_api", "parametres")
+    return store_for(spark, data_dir, "api_silver_parameters").write(_landed_star(spark, data_dir).silver_parameters, "silver_api", "parametres")
 
 
 def api_silver_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, deduplicated and numbered commune-network records per year."""
-    return store_for(spark, data_dir).write(_landed_star(spark, data_dir).silver_stations, "silver_api", "stations")
+    return store_for(spark, data_dir, "api_silver_stations").write(_landed_star(spark, data_dir).silver_stations, "silver_api", "stations")
 
 
 def api_silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed results with parameter id, first network, clean text, typed time and value."""
-    return store_for(spark, data_dir).write(_landed_star(spark, data_dir).silver_results, "silver_api", "analyses")
+    return store_for(spark, data_dir, "api_silver_results").write(_landed_star(spark, data_dir).silver_results, "silver_api", "analyses")
 
 
 def orphan_parameter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,22 +98,22 @@ def orphan_parameter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_dim_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API parameter dimension."""
-    return store_for(spark, data_dir).write(_landed_star(spark, data_dir).dim_parameters, "gold_api", "dim_parametres")
+    return store_for(spark, data_dir, "api_dim_parameters").write(_landed_star(spark, data_dir).dim_parameters, "gold_api", "dim_parametres")
 
 
 def api_dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API station dimension."""
-    return store_for(spark, data_dir).write(_landed_star(spark, data_dir).dim_stations, "gold_api", "dim_stations")
+    return store_for(spark, data_dir, "api_dim_stations").write(_landed_star(spark, data_dir).dim_stations, "gold_api", "dim_stations")
 
 
 def api_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API calendar at day grain."""
-    return store_for(spark, data_dir).write(_landed_star(spark, data_dir).dim_time, "gold_api", "dim_temps")
+    return store_for(spark, data_dir, "api_dim_time").write(_landed_star(spark, data_dir).dim_time, "gold_api", "dim_temps")
 
 
 def api_fact_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API measurement fact."""
-    return store_for(spark, data_dir).write(_landed_star(spark, data_dir).fact, "gold_api", "fact_analyses")
+    return store_for(spark, data_dir, "api_fact_analyses").write(_landed_star(spark, data_dir).fact, "gold_api", "fact_analyses")
 
 
 def api_compliance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,13 @@ from aqualake.session import dataset_root, read_feed
 from aqualake.sources.tables import LayerStore
 
 
-def store_for(spark: SparkSession, data_dir: str) -> LayerStore:
-    """The layer store that holds the tables built from ``data_dir``."""
-    return LayerStore(spark, dataset_root(spark, data_dir))
+def store_for(spark: SparkSession, data_dir: str, job: str) -> LayerStore:
+    """The layer store of the tables that ``job`` builds from ``data_dir``.
+
+    Each job has its own, so jobs that run side by side never replace each
+    other's tables.
+    """
+    return LayerStore(spark, f"{dataset_root(spark, data_dir)}/{job}")
 
 
 def file_feeds(spark: SparkSession, data_dir: str) -> dict:

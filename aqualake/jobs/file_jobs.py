@@ -27,72 +27,72 @@ def bronze_samples_load(spark: SparkSession, data_dir: str) -> DataFrame:
     restored on read.
     """
     df = fs.bronze_samples(read_feed(spark, data_dir, "plv_samples"))
-    written = store_for(spark, data_dir).write(df, "bronze", "samples", partition_by=["annee_fichier"])
+    written = store_for(spark, data_dir, "bronze_samples_load").write(df, "bronze", "samples", partition_by=["annee_fichier"])
     return written.withColumn("annee_fichier", F.coalesce("annee_fichier", F.lit("")))
 
 
 def bronze_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the result extracts into bronze (all text, file lineage)."""
     df = fs.bronze_results(read_feed(spark, data_dir, "plv_results"))
-    return store_for(spark, data_dir).write(df, "bronze", "results")
+    return store_for(spark, data_dir, "bronze_results_load").write(df, "bronze", "results")
 
 
 def bronze_stations_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the commune-network extracts into bronze (all text, file lineage)."""
     df = fs.bronze_stations(read_feed(spark, data_dir, "udi_links"))
-    return store_for(spark, data_dir).write(df, "bronze", "stations")
+    return store_for(spark, data_dir, "bronze_stations_load").write(df, "bronze", "stations")
 
 
 def silver_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and deduplicate samples; write the silver sample table."""
-    return store_for(spark, data_dir).write(file_star(spark, data_dir).silver_samples, "silver", "samples")
+    return store_for(spark, data_dir, "silver_samples").write(file_star(spark, data_dir).silver_samples, "silver", "samples")
 
 
 def silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, deduplicate and number measurements; write the silver result table."""
-    return store_for(spark, data_dir).write(file_star(spark, data_dir).silver_results, "silver", "results")
+    return store_for(spark, data_dir, "silver_results").write(file_star(spark, data_dir).silver_results, "silver", "results")
 
 
 def silver_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, deduplicate and number commune-network versions; write the silver station table."""
-    return store_for(spark, data_dir).write(file_star(spark, data_dir).silver_stations, "silver", "stations")
+    return store_for(spark, data_dir, "silver_stations").write(file_star(spark, data_dir).silver_stations, "silver", "stations")
 
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the eighteen silver rules (written to the quality layer); then raise naming every failed rule."""
     star = file_star(spark, data_dir)
     report = silver_quality_report(star.silver_samples, star.result_rows, star.silver_stations)
-    written = store_for(spark, data_dir).write(report, "quality", "silver_report")
+    written = store_for(spark, data_dir, "silver_quality_gate").write(report, "quality", "silver_report")
     return enforce(written)
 
 
 def gold_dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the station dimension."""
     star = file_star(spark, data_dir)
-    return store_for(spark, data_dir).write(star.dim_stations, "gold", "dim_stations")
+    return store_for(spark, data_dir, "gold_dim_stations").write(star.dim_stations, "gold", "dim_stations")
 
 
 def gold_dim_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the measurement dimension."""
     star = file_star(spark, data_dir)
-    return store_for(spark, data_dir).write(star.dim_parameters, "gold", "dim_parametres")
+    return store_for(spark, data_dir, "gold_dim_parameters").write(star.dim_parameters, "gold", "dim_parametres")
 
 
 def gold_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the calendar of observed sample days."""
     star = file_star(spark, data_dir)
-    return store_for(spark, data_dir).write(star.dim_time, "gold", "dim_temps")
+    return store_for(spark, data_dir, "gold_dim_time").write(star.dim_time, "gold", "dim_temps")
 
 
 def gold_fact_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the measurement fact."""
     star = file_star(spark, data_dir)
-    return store_for(spark, data_dir).write(star.fact, "gold", "fact_analyses")
+    return store_for(spark, data_dir, "gold_fact_analyses").write(star.fact, "gold", "fact_analyses")
 
 
 def file_star_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run bronze, silver, the quality gate and gold with writes; return the fact."""
-    return run_file_chain(spark, file_feeds(spark, data_dir), store_for(spark, data_dir))
+    return run_file_chain(spark, file_feeds(spark, data_dir), store_for(spark, data_dir, "file_star_run"))
 
 
 def kpi_analyses_by_year_commune(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from aqualake.sources.tables import sql_over_views
 def semicolon_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sample feed as semicolon-separated text with a header and read it back as text."""
     samples = read_feed(spark, data_dir, "plv_samples")
-    path = store_for(spark, data_dir).path("export", "plv_samples_csv")
+    path = store_for(spark, data_dir, "semicolon_csv_export").path("export", "plv_samples_csv")
     # The export folder belongs to this job's layer store and is replaced on each run.
     write_delimited(samples, path, sep=";", mode="overwrite")
     return read_delimited(spark, path, sep=";", schema=samples.schema)
@@ -54,7 +54,7 @@ def stations_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     an earlier run merged stay, whether or not the folder still holds them.
     """
     bronze = fs.bronze_stations(read_feed(spark, data_dir, "udi_links"))
-    return history.merge_station_extracts(store_for(spark, data_dir), bronze)
+    return history.merge_station_extracts(store_for(spark, data_dir, "stations_history_merge"), bronze)
 
 
 def kpi_sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def kpi_sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:
     Views are declared with the gold schemas, so no type is guessed.
     """
     star = file_star(spark, data_dir)
-    store = store_for(spark, data_dir)
+    store = store_for(spark, data_dir, "kpi_sql_over_star")
     tables = {
         "fact_analyses": star.fact,
         "dim_stations": star.dim_stations,
@@ -82,7 +82,7 @@ def kpi_sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_sql_over_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same KPI SQL over the Parquet form of the gold star built from the feeds on every run."""
     star = file_star(spark, data_dir)
-    store = store_for(spark, data_dir)
+    store = store_for(spark, data_dir, "kpi_sql_over_parquet")
     tables = {"fact_analyses": star.fact, "dim_stations": star.dim_stations, "dim_temps": star.dim_time}
     views = {name: store.write(df, "gold_parquet", name) for name, df in tables.items()}
     return sql_over_views(spark, views, kpis.ANALYSES_BY_YEAR_COMMUNE_SQL)

@@ -8,20 +8,30 @@ its checkpoint instead of starting over.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aqualake.session import dataset_root
 from aqualake.sources.tables import LayerStore
-from aqualake.streaming import pages, status
+from aqualake.streaming import pages, star, status
 
 # Version of the streams' state layout: a change to a stateful operator's
 # state gets new checkpoint folders instead of resuming an incompatible one.
 STATE_LAYOUT = "v2"
 
 
-def _stream_store(spark: SparkSession, data_dir: str) -> LayerStore:
-    """Holds one folder per stream, with its checkpoint and tables."""
-    return LayerStore(spark, f"{dataset_root(spark, data_dir)}/streams/{STATE_LAYOUT}")
+def _stream_store(spark: SparkSession, data_dir: str, feed: str) -> LayerStore:
+    """Holds one folder per stream of ``feed``, with its checkpoint and tables.
+
+    A stream knows its input files by name. When the oldest one has been
+    written anew, the feed is another one and its streams start from nothing;
+    files that were added are read on from the last stop.
+    """
+    files = spark.read.format("binaryFile").load(_feed_pattern(data_dir, feed)).select("modificationTime", "path", "length")
+    oldest = files.orderBy("modificationTime", "path").first()
+    version = hashlib.sha1(repr(tuple(oldest or ())).encode("utf-8")).hexdigest()[:12]
+    return LayerStore(spark, f"{dataset_root(spark, data_dir)}/streams/{STATE_LAYOUT}/{version}")
 
 
 def _feed_path(data_dir: str, name: str) -> str:
@@ -35,7 +45,8 @@ def _feed_pattern(data_dir: str, name: str) -> str:
 
 def stream_api_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest page responses continuously into the bronze result table."""
-    sink, checkpoint = [_stream_store(spark, data_dir).path("results_ingest", part) for part in ("sink", "checkpoint")]
+    store = _stream_store(spark, data_dir, "page_responses")
+    sink, checkpoint = [store.path("results_ingest", part) for part in ("sink", "checkpoint")]
     return pages.ingest_responses(spark, _feed_pattern(data_dir, "page_responses"), sink, checkpoint)
 
 
@@ -50,7 +61,7 @@ def _landed_stream(spark: SparkSession, data_dir: str):
 
 def stream_daily_api_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day counts of API samples by final compliance status."""
-    store = _stream_store(spark, data_dir)
+    store = _stream_store(spark, data_dir, "landed_results")
     flags = status.sample_day_flags(_landed_stream(spark, data_dir))
     status.write_change_log(flags, store.path("daily_status", "log"), store.path("daily_status", "checkpoint"))
     return status.daily_status(status.latest_versions(store, "daily_status", ["code_prelevement", "jour"], flags.schema))
@@ -61,8 +72,17 @@ def stream_noncompliance_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
     The ``raised`` folder beside the log holds each alert once, for whoever sends them.
     """
-    store = _stream_store(spark, data_dir)
+    store = _stream_store(spark, data_dir, "landed_results")
     alerts = status.noncompliance_alerts(_landed_stream(spark, data_dir))
     status.write_alerts(alerts, *[store.path("alerts", part) for part in ("log", "raised", "checkpoint")])
     latest = status.latest_versions(store, "alerts", ["code_prelevement"], alerts.schema)
     return latest.select("code_prelevement", "code_commune", "date_prelevement", "premiere_detection", "nb_lignes_nc")
+
+
+def stream_api_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the API fact current from the page responses; failed requests are reported beside it."""
+    store = _stream_store(spark, data_dir, "page_responses")
+    log = star.StarLog(store)
+    star.run_star_stream(spark, _feed_pattern(data_dir, "page_responses"), log)
+    store.write(star.failed_requests(log), "api_star", "failed_requests")
+    return star.current_fact(log)

@@ -41,6 +41,23 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | N
     return best.select(*[F.col(c) if c in keys else exprs[c].alias(c) for c in df.columns])
 
 
+def merge_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], id_col: str | None = None) -> DataFrame:
+    """Add rows to a table that :func:`dedup_by_key` made; the survivors are those of all rows together.
+
+    A key keeps its id (``id_col``); a new key has none yet. ``changed`` tells
+    whether the survivor comes from ``batch``, so adding the same rows again
+    changes nothing.
+    """
+    keys = list(keys)
+    values = [c for c in stored.columns if c not in keys and c != id_col]
+    rows = [df.select(*keys, *values, (F.col(id_col) if id_col in df.columns else F.lit(None).cast("long")).alias("_id"), F.lit(new).alias("_new"))
+            for df, new in ((stored, False), (batch, True))]
+    fields = [f for i, c in enumerate(values) for f in (F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}"))]
+    best = rows[0].unionByName(rows[1]).groupBy(*keys).agg(F.min(F.struct(*fields, "_new")).alias("_best"), F.max("_id").alias("_id"))
+    held = {c: F.col(f"_best._v{i}") for i, c in enumerate(values)} | {c: F.col(c) for c in keys} | {id_col: F.col("_id")}
+    return best.select(*[held[c].alias(c) for c in stored.columns], F.col("_best._new").alias("changed"))
+
+
 def surplus_row_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One-row frame with ``observed``: rows minus distinct rows over ``cols`` (or whole rows).
 

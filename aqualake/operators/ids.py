@@ -85,6 +85,30 @@ def bounded_surrogate_key(
     return numbered.select(*([id_col] + cols if first else cols + [id_col]))
 
 
+def continue_ids(df: DataFrame, id_col: str, order_by: Sequence[str | Column], top: int | None = None) -> DataFrame:
+    """Give rows without an id the next ones, without gaps, in ``order_by`` order; the others keep theirs.
+
+    Numbers go on from ``top``, by default the greatest id of ``df``.
+    """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()  # rows with and without an id are read separately
+    if top is None:
+        top = df.agg(F.max(id_col)).first()[0] or 0
+    new = surrogate_key(df.where(F.col(id_col).isNull()).drop(id_col), "_rank", order_by)
+    numbered = new.withColumn(id_col, F.col("_rank") + F.lit(top)).select(*df.columns)
+    return df.where(F.col(id_col).isNotNull()).unionByName(numbered)
+
+
+def lasting_ids(df: DataFrame, known: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
+    """Number ``df`` so that each key has the id it has in ``known``, the map of all keys ever numbered.
+
+    Keys that are not in the map get the ids after its greatest, in key order.
+    ``keys`` must be unique in both and hold no nulls.
+    """
+    top = known.agg(F.max(id_col)).first()[0] or 0
+    return continue_ids(df.join(known.select(*keys, id_col), list(keys), "left"), id_col, keys, top)
+
+
 def sequential_id(df: DataFrame, id_col: str, order_by: Sequence[str | Column]) -> DataFrame:
     """Number rows 1..n in stored input order captured by ``order_by`` columns."""
     return surrogate_key(df, id_col, order_by, nulls_first=True)

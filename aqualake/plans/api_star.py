@@ -8,6 +8,7 @@ day lookup never multiplies fact rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -96,12 +97,12 @@ SILVER_RESULT_COLUMNS = (
 )
 
 
-def silver_results(results: DataFrame, numbered: DataFrame) -> DataFrame:
+def silver_results(results: DataFrame, numbered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Results with their parameter id and first network; clean text, typed time and value.
 
     The parameter lookup is on the raw nine fields (null-safe). Rows missing
     the sample, the analysis reference, the time or the parameter id are
-    dropped; repeated rows stay.
+    dropped; repeated rows stay. ``keep`` names further columns to carry along.
     """
     out = null_safe_lookup(results, numbered, PARAMETER_FIELDS, "parametres_id")
     out = out.withColumn("code_reseau", first_network_code(F.trim(F.col("reseaux"))))
@@ -116,7 +117,7 @@ def silver_results(results: DataFrame, numbered: DataFrame) -> DataFrame:
         }
     )
     out = drop_missing_required(out, ["code_prelevement", "reference_analyse", "date_prelevement", "parametres_id"])
-    return out.select(*SILVER_RESULT_COLUMNS)
+    return out.select(*SILVER_RESULT_COLUMNS, *keep)
 
 
 def orphan_parameter_keys(results: DataFrame, numbered: DataFrame) -> DataFrame:
@@ -139,14 +140,14 @@ def dim_time(silver: DataFrame) -> DataFrame:
     return bounded_surrogate_key(days, "date_id", ["date"]).select("date_id", "date", "annee", "mois", "jour", "trimestre")
 
 
-def fact_analyses(silver: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_analyses(silver: DataFrame, calendar: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per silver result: four-flag status and day id (calendar broadcast: bounded by days)."""
     cal = F.broadcast(calendar.select(F.col("date").alias("_day"), "date_id"))
     return (
         silver.withColumns({"_day": utc_day("date_prelevement"), "statut_conformite": compliance_status(*STATUS_FLAGS)})
         .join(cal, "_day", "left")
         .select("code_prelevement", "code_commune", "code_reseau", "parametres_id", "resultat_numerique",
-                "statut_conformite", "date_id")
+                "statut_conformite", "date_id", *keep)
     )
 
 

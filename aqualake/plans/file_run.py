@@ -72,8 +72,8 @@ def run_file_chain(
         return store.write(build(), layer, table, partition_by=partition_by)
 
     b_samples = stage("bronze_samples", "bronze", "samples", lambda: fs.bronze_samples(fs.require_feed(feeds["samples"], fs.SAMPLES)), ["annee_fichier"])
-    b_results = stage("bronze_results", "bronze", "results", lambda: fs.bronze_results(fs.require_feed(feeds["results"], fs.RESULTS)))
-    b_stations = stage("bronze_stations", "bronze", "stations", lambda: fs.bronze_stations(fs.require_feed(feeds["stations"], fs.STATIONS)))
+    b_results = stage("bronze_results", "bronze", "results", lambda: fs.bronze_results(fs.require_feed(feeds["results"], fs.RESULTS)), ["annee_fichier"])
+    b_stations = stage("bronze_stations", "bronze", "stations", lambda: fs.bronze_stations(fs.require_feed(feeds["stations"], fs.STATIONS)), ["annee_fichier"])
     s_samples = stage("silver_samples", "silver", "samples", lambda: fs.silver_samples(b_samples))
     s_results = stage("silver_results", "silver", "results", lambda: fs.silver_results(b_results))
     s_stations = stage("silver_stations", "silver", "stations", lambda: fs.silver_stations(b_stations))

@@ -422,3 +422,19 @@ SELECT code_parametre, annee_precedente, limite_precedente, annee, limite_qualit
             lag(limite_qualite_parametre) OVER (PARTITION BY code_parametre ORDER BY annee) AS limite_precedente
   FROM usual)
 WHERE limite_precedente IS NOT NULL AND limite_precedente <> limite_qualite_parametre""")
+
+VALUE_OUTLIERS_SQL = f"""WITH {SILVER_RESULTS_CTE},
+measured AS (SELECT *, {decimal('valeur_traduite')} AS valeur FROM silver_results),
+ranked AS (SELECT code_parametre, code_unite_ref, valeur, row_number() OVER (PARTITION BY code_parametre, code_unite_ref ORDER BY valeur) AS k,
+                  count(*) OVER (PARTITION BY code_parametre, code_unite_ref) AS n FROM measured WHERE valeur IS NOT NULL),
+bounds AS (SELECT code_parametre, code_unite_ref, max(valeur) FILTER (k = (n + 3) // 4) AS q1, max(valeur) FILTER (k = (3 * n + 3) // 4) AS q3
+           FROM ranked GROUP BY 1, 2)
+SELECT id_prelevement, m.code_parametre, reference_analyse, m.code_unite_ref, valeur, q1 - 3 * (q3 - q1) AS borne_basse, q3 + 3 * (q3 - q1) AS borne_haute
+FROM measured m JOIN bounds b ON m.code_parametre = b.code_parametre AND m.code_unite_ref IS NOT DISTINCT FROM b.code_unite_ref
+WHERE valeur < q1 - 3 * (q3 - q1) OR valeur > q3 + 3 * (q3 - q1)"""
+
+DESCRIBED_FACT_SQL = with_star("""
+SELECT f.code_prelevement, r.code_parametre, r.reference_analyse, t.date, f.code_commune, f.code_reseau, f.resultat_numerique,
+       f.statut_conformite, f.conformite_bacterio, f.stations_id IS NOT NULL AS station_trouvee, s.debut_alim
+FROM fact_analyses f JOIN dim_temps t ON f.date_id = t.date_id
+LEFT JOIN silver_results r ON f.parametres_id = r.parametres_id LEFT JOIN silver_stations s ON f.stations_id = s.stations_id""")

@@ -48,7 +48,8 @@ def lake_root(spark: SparkSession) -> str:
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Lake folder reserved for the tables built from one input folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    full = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(full.encode("utf-8")).hexdigest()[:12]
     return f"{lake_root(spark)}/{tag}"
 
 
