@@ -53,7 +53,7 @@ class TwoTokenizers:
     """Encodes texts with both tokenizers; broadcast one, so that each Python worker loads them once."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.byte_level, self.model = TextEncoder(tokenizer_json), model
+        self.byte_level, self.model = TextEncoder(tokenizer_json, max_pieces=400_000), model
         self.pieces: SentencePieceProcessor | None = None
 
     def load(self) -> "TwoTokenizers":
@@ -138,7 +138,7 @@ def align(tokenizers: TwoTokenizers, texts: Sequence[str | None], keep_groups: b
 
 
 def align_tokens(
-    docs: DataFrame, tokenizer_json: str, model: bytes, keep_groups: bool = True, chunk_bytes: int = 1 << 23, step_bytes: int = 1 << 21
+    docs: DataFrame, tokenizer_json: str, model: bytes, keep_groups: bool = True, chunk_bytes: int = 1 << 23, step_bytes: int = 1 << 19
 ) -> DataFrame:
     """Align the tokens of a byte-level tokenizer (A) and of a piece model (B) on each row's text (``doc_id``, ``text``).
 
