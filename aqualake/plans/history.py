@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqualake.operators.dedup import dedup_by_key
-from aqualake.operators.ids import surrogate_key
+from aqualake.operators.ids import lasting_ids, surrogate_key
 from aqualake.plans import file_star as fs
 from aqualake.session import checkpoint_dir
 from aqualake.sources.tables import LayerStore
@@ -70,6 +70,7 @@ def station_history(version_years: DataFrame, latest: int | None = None) -> Data
 
 
 RESULT_KEY = ("id_prelevement", "code_parametre", "reference_analyse")
+RESULT_ID_SCHEMA = "parametres_id bigint, " + ", ".join(f"{k} string" for k in RESULT_KEY)
 
 
 def clean_result_batch(bronze_results: DataFrame) -> DataFrame:
@@ -112,3 +113,22 @@ def update_results(store: LayerStore, bronze_results: DataFrame) -> DataFrame:
     """Upsert a batch of bronze results into the stored silver result table itself."""
     batch = clean_result_batch(bronze_results)
     return store.update("silver", "results", lambda existing: upsert_results(existing, batch))
+
+
+def rebuild_results(store: LayerStore, bronze_results: DataFrame) -> DataFrame:
+    """Rebuild the silver result table from the extracts given, without renumbering any measurement.
+
+    ``silver/result_ids`` keeps the id of every measurement ever seen, vanished
+    ones included; a build only adds to it. Returns the table with
+    ``deja_connu``: whether an earlier build had numbered the measurement.
+    """
+    rows = fs.result_rows(bronze_results)
+    if store.exists("silver", "result_ids"):
+        known = store.read("silver", "result_ids")
+    else:
+        known = store.spark.createDataFrame([], RESULT_ID_SCHEMA)
+    seen = known.select(*RESULT_KEY, F.lit(True).alias("_seen"))
+    numbered = lasting_ids(rows, known, "parametres_id", fs.RESULTS.id_order)
+    marked = numbered.join(seen, list(RESULT_KEY), "left").withColumn("deja_connu", F.coalesce("_seen", F.lit(False))).drop("_seen").checkpoint()
+    marked.where("not deja_connu").select("parametres_id", *RESULT_KEY).write.mode("append").parquet(store.path("silver", "result_ids"))
+    return store.write(marked, "silver", "results")

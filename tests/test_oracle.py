@@ -46,6 +46,7 @@ CASES = {
     "titlecase_names": (io_jobs.titlecase_names, star_sql.TITLECASE_NAMES_SQL),
     "stations_history_merge": (io_jobs.stations_history_merge, star_sql.STATIONS_HISTORY_MERGE_SQL),
     "parameter_limit_changes": (analytics_jobs.parameter_limit_changes, star_sql.PARAMETER_LIMIT_CHANGES_SQL),
+    "value_outliers": (analytics_jobs.value_outliers, star_sql.VALUE_OUTLIERS_SQL),
     "monthly_request_windows": (api_jobs.monthly_request_windows, api_sql.MONTHLY_REQUEST_WINDOWS_SQL),
     "api_request_plan": (api_jobs.api_request_plan, api_sql.API_REQUEST_PLAN_SQL),
     "api_fetch_audit": (api_jobs.api_fetch_audit, api_sql.API_FETCH_AUDIT_SQL),
