@@ -123,6 +123,8 @@ RULES = (
     Rule("odd_word_length", odd_word_length),
     Rule("shouting", shouting),
 )
+#: For a corpus that short texts belong to: only those without a word are too short.
+RULES_FOR_ANY_LENGTH = (Rule("no_words", lambda t: t.n_words == 0), *RULES[1:])
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_docs: int = 2000) -> list[Rule]:

@@ -56,6 +56,16 @@ def _visit(part: Column) -> Column:
     )
 
 
+def _body(content: Column) -> Column:
+    """All parts in one text. Where a text ends in ``<`` and the next begins with ``|``, the two are escaped as one."""
+
+    def joined(before: Column, part: Column) -> Column:
+        new = _visit(part)
+        return F.concat(before, F.when(before.endswith("<") & new.startswith("|"), "|").otherwise(""), new)
+
+    return F.aggregate(content, F.lit(""), joined)
+
+
 def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), typed: bool = False) -> DataFrame:
     """One row per conversation of ``turns`` (``conv_id``, ``turn``, ``role``, ``content``).
 
@@ -76,7 +86,7 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
     turn = F.struct(
         F.col("turn"),
         role.alias("role"),
-        F.array_join(F.transform(content, _visit), "").alias("body"),
+        _body(content).alias("body"),
         (F.transform(attached, record) if typed else nothing).alias("attachments"),
     )
     grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))

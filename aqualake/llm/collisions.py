@@ -6,6 +6,10 @@ fall into enough windows are compared with the query exactly. The windows widen
 step by step (virtual rehashing: no table is built anew) until enough
 neighbours lie within the distance that the windows stand for.
 
+Windows open in steps of 64 places. For each such place a line keeps the set of
+vectors before it as bits, so a window is the difference of two sets, and the
+windows of all lines are counted for 64 vectors at a time by adding bit columns.
+
 Largest inner product becomes smallest distance by one more coordinate, which
 gives all vectors the same length.
 """
@@ -20,6 +24,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqualake.llm.blocks import dealt, pack, sweep
+
+STEP = 64
+
+
+def at_least(sets: Iterator[np.ndarray], threshold: int) -> np.ndarray:
+    """Bits that are set in ``threshold`` or more of the ``sets``."""
+    columns: list[list[np.ndarray]] = [[]]
+    for bits in sets:
+        columns[0].append(bits)
+        k = 0
+        while len(columns[k]) == 3:  # three bits of one weight make one of it and one of the next
+            if k + 1 == len(columns):
+                columns.append([])
+            a, b, c = columns[k]
+            odd = a ^ b
+            columns[k] = [odd ^ c]
+            columns[k + 1].append(a & b | c & odd)
+            k += 1
+    k = 0
+    while k < len(columns):
+        while len(columns[k]) > 1:
+            a, b = columns[k].pop(), columns[k].pop()
+            if k + 1 == len(columns):
+                columns.append([])
+            columns[k].append(a ^ b)
+            columns[k + 1].append(a & b)
+        k += 1
+    if threshold >> len(columns):
+        return np.zeros_like(columns[0][0])
+    above, equal = np.uint64(0), ~np.uint64(0)
+    for k in reversed(range(len(columns))):
+        bits = columns[k][0] if columns[k] else np.uint64(0)
+        if threshold >> k & 1:
+            equal = equal & bits
+        else:
+            above, equal = above | equal & bits, equal & ~bits
+    return above | equal
+
 
 class WindowIndex:
     """Sorted projections of one block of vectors."""
@@ -31,11 +74,20 @@ class WindowIndex:
         self.raised = np.column_stack((vectors, rest)).astype(np.float32) / largest
         self.axes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, lines)).astype(np.float32)
         places = self.raised @ self.axes
-        self.order = np.argsort(places, axis=0).T.astype(np.int32)
+        n = len(ids)
+        self.words, self.stops = -(-n // 64), -(-n // STEP)
         self.sorted = np.sort(places, axis=0).T.copy()
-        # A vector at the windows' distance falls into a share p of them; the threshold lies 1.3 deviations below.
+        self.before = np.zeros((lines, self.stops + 1, self.words * 8), np.uint8)
+        stop = np.arange(self.stops + 1)[:, None]
+        for line, order in enumerate(np.argsort(places, axis=0).T):
+            at = np.empty(n, np.int64)
+            at[order] = np.arange(n) // STEP
+            packed = np.packbits(stop > at, axis=1, bitorder="little")
+            self.before[line, :, : packed.shape[1]] = packed
+        self.before = self.before.view(np.uint64)
+        # A vector at the windows' distance falls into a share p of them; the threshold lies 0.7 deviations below.
         p = math.erf(width / 2 / math.sqrt(2))
-        self.threshold = math.ceil(lines * (p - 1.3 * math.sqrt(p * (1 - p) / lines)))
+        self.threshold = max(1, math.ceil(lines * (p - 0.7 * math.sqrt(p * (1 - p) / lines))))
 
     def first_radius(self, count: int) -> float:
         """Distance within which a typical member has ``count`` neighbours."""
@@ -43,53 +95,38 @@ class WindowIndex:
         near = np.sort(some @ self.raised.T, axis=1)[:, -min(count + 1, len(self.raised))]
         return float(np.sqrt(np.maximum(1e-6, 2 - 2 * np.quantile(near, 0.7))))
 
-    def search(self, query_id: int, query: np.ndarray, count: int, radius: float, step: float = 1.15) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of about the ``count`` nearest members other than the query itself."""
-        length = math.sqrt(float(query @ query))
-        place = np.append(query / length, 0).astype(np.float32) @ self.axes
-        low = high = None
-        hits = np.zeros(len(self.ids), np.int64)
-        checked = np.zeros(len(self.ids), bool)
-        found: list[np.ndarray] = []
-        products: list[np.ndarray] = []
-        while True:
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, enough: int, step: float = 1.1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query numbers, members and inner products: at least the ``enough`` nearest members of each query, but for itself."""
+        lengths = np.sqrt((queries**2).sum(axis=1))
+        places = np.column_stack((queries / lengths[:, None], np.zeros(len(queries)))).astype(np.float32) @ self.axes
+        open_, radius = np.arange(len(queries)), self.first_radius(enough)
+        checked = np.zeros((len(queries), self.words), np.uint64)
+        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        while len(open_):
             half = self.width * radius / 2
-            new_low = [int(np.searchsorted(s, p - half)) for s, p in zip(self.sorted, place)]
-            new_high = [int(np.searchsorted(s, p + half, side="right")) for s, p in zip(self.sorted, place)]
-            if low is None:
-                opened = [o[a:b] for o, a, b in zip(self.order, new_low, new_high)]
-            else:
-                opened = [o[a:b] for o, a, b in zip(self.order, new_low, low)] + [o[a:b] for o, a, b in zip(self.order, high, new_high)]
-            low, high = new_low, new_high
-            hits += np.bincount(np.concatenate(opened), minlength=len(hits))
-            fresh = np.flatnonzero((hits >= self.threshold) & ~checked & (self.ids != query_id))
-            checked[fresh] = True
-            found.append(fresh)
+            low = np.stack([np.searchsorted(s, p - half) // STEP for s, p in zip(self.sorted, places[open_].T)])
+            high = np.stack([-(-np.searchsorted(s, p + half, side="right") // STEP) for s, p in zip(self.sorted, places[open_].T)])
+            near = at_least((b[h] ^ b[l] for b, l, h in zip(self.before, low, high)), self.threshold)
+            fresh = near & ~checked[open_]
+            checked[open_] |= near
+            row, member = np.nonzero(np.unpackbits(fresh.view(np.uint8), axis=1, bitorder="little", count=len(self.ids)))
+            query = open_[row]
+            other = self.ids[member] != query_ids[query]
+            query, member = query[other], member[other]
             # Summed row by row, so that equal vectors get equal products.
-            products.append((self.vectors[fresh] * query).sum(axis=1))
-            product = np.concatenate(products)
-            within = product / (length * self.largest) >= 1 - radius**2 / 2
-            if np.count_nonzero(within) >= count or hits.min() == self.lines:
-                rows = np.concatenate(found)
-                best = np.lexsort((self.ids[rows], -product))[:count]
-                return self.ids[rows[best]], product[best]
+            parts = np.split(member, np.flatnonzero(np.diff(query)) + 1) if len(member) else []
+            products = [np.einsum("ij,j->i", self.vectors[part], queries[k]) for part, k in zip(parts, dict.fromkeys(query.tolist()))]
+            found = [np.concatenate((old, *new)) for old, new in zip(found, ([query], [member], products))]
+            within = found[2] / (lengths[found[0]] * self.largest) >= 1 - radius**2 / 2
+            settled = np.bincount(found[0][within], minlength=len(queries))[open_] >= enough
+            whole = ((low == 0) & (high == self.stops)).all(axis=0)
+            open_ = open_[~(settled | whole)]
             radius *= step
-
-
-def _pack(df: DataFrame, by: str) -> DataFrame:
-    """One row per value of ``by``: its ``ids`` and ``vectors`` as arrays of bytes."""
-
-    def pack(rows: pa.Table) -> pa.Table:
-        vectors = rows.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        ids = rows.column("vec_id").to_numpy()
-        cells = [[rows.column(by)[0].as_py()], [ids.astype(np.int64).tobytes()], [vectors.astype(np.float64).tobytes()]]
-        return pa.table(dict(zip((by, "ids", "vectors"), cells)), pa.schema([(by, pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())]))
-
-    return df.select(by, "vec_id", "vector").groupBy(by).applyInArrow(pack, f"{by} int, ids binary, vectors binary")
+        return found[0], found[1], found[2]
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: str, count: int = 20, lines: int = 96, block_rows: int = 16_384, query_rows: int = 1024
+    vectors: DataFrame, is_query: str, count: int = 20, lines: int = 96, block_rows: int = 8192, query_rows: int = 512
 ) -> DataFrame:
     """The ``count`` nearest rows of ``vectors`` (``vec_id``, ``embedding``) to each row where ``is_query`` holds.
 
@@ -113,25 +150,27 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size, blocks, largest = most["n"], -(-most["rows"] // block_rows), math.sqrt(most["top"])
     usable = usable.where(F.size("vector") == size)
-    dealt = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-    index = _pack(usable.withColumn("block", dealt(blocks, 1)), "block")
+    kinds = {"vec_id": "<i8", "vector": "<f8"}
     asked = usable.where(is_query)
     groups = max(1, -(-asked.count() // query_rows))
-    queries = _pack(asked.withColumn("part", dealt(groups, 2)), "part").select(
-        "part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("to")
-    )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                value = lambda name, kind: np.frombuffer(batch.column(name)[row].as_py(), kind)
-                members = WindowIndex(value("ids", np.int64), value("vectors", np.float64).reshape(-1, size), largest, lines)
-                radius = members.first_radius(count)
-                for query_id, query in zip(value("query_ids", np.int64), value("queries", np.float64).reshape(-1, size)):
-                    ids, scores = members.search(query_id, query, count, radius)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query_id)), pa.array(ids), pa.array(scores)], ["query_id", "vec_id", "score"])
-
-    pairs = queries.join(index, F.col("to") == F.col("block")).select("ids", "vectors", "query_ids", "queries")
-    found = pairs.repartition(max(1, blocks * groups)).mapInArrow(search, schema)
+    # Blocks are random parts, so few hold many more of a query's nearest than their share.
+    share = count / blocks
+    enough = min(count, math.ceil(share + 3 * math.sqrt(share)) + 1)
+
+    def prepare(ids: np.ndarray, flat: np.ndarray) -> WindowIndex:
+        return WindowIndex(ids, flat.reshape(-1, size), largest, lines)
+
+    def answer(members: WindowIndex, query_ids: np.ndarray, flat: np.ndarray) -> Iterator[pa.RecordBatch]:
+        queries = flat.reshape(-1, size)
+        for k in range(0, len(queries), 64):
+            query, member, scores = members.search(query_ids[k : k + 64], queries[k : k + 64], enough)
+            order = np.lexsort((members.ids[member], -scores, query))
+            starts = np.searchsorted(query[order], query[order])
+            order = order[np.arange(len(order)) - starts < count]
+            columns = (query_ids[k : k + 64][query[order]], members.ids[member[order]], scores[order])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+    members, queries = pack(usable, dealt("vec_id", blocks, 1), kinds), pack(asked, dealt("vec_id", groups, 2), kinds)
+    found = sweep(members, queries, blocks, (kinds, kinds), prepare, answer, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

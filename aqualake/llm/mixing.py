@@ -124,17 +124,16 @@ def _row_key() -> Column:
 def take_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mix`` takes it, with all columns of ``docs``.
 
-    A document taken in part ends after its last taken word; at most one per
-    source does. Documents without words are left out, as the mix takes no
-    words from them.
+    Texts stay whole: one that the mix takes in part, at most one per source, is
+    taken once more if that is half of it or more. Rows that repeat a document
+    are taken as often as the mix says for each. Documents without words are
+    left out, as the mix takes no words from them.
     """
-    chosen = mix.where("taken > 0").groupBy("row_key").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
+    # Repeated rows are told apart by their number among themselves.
+    number = lambda order: F.row_number().over(Window.partitionBy("row_key").orderBy(order))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    chosen = mix.where("taken > 0").select("row_key", times.alias("times"), number(F.desc("taken")).alias("copy")).where("times > 0")
     # Each document travels as one value, so that its columns can have any names.
-    keyed = docs.select(F.struct("*").alias("doc"), _row_key().alias("_row_key"))
-    rows = keyed.join(chosen, F.col("_row_key") == F.col("row_key"))
-    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-    words, whole = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"), F.col("doc")["text"]
-    # One piece per word, each with the white space before it.
-    pieces = F.split(whole, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(words < F.col("_size"), F.array_join(F.slice(pieces, 1, words.cast("int")), "")).otherwise(whole)
-    return rows.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])
+    keyed = docs.select(F.struct("*").alias("doc"), _row_key().alias("row_key"))
+    rows = keyed.withColumn("copy", number(F.lit(0))).join(chosen, ["row_key", "copy"])
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")

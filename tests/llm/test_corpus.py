@@ -103,6 +103,11 @@ def test_chat_texts_read_back_and_parts_become_placeholders(spark):
     found = {r.conv_id: r for r in out.select("conv_id", chat.read_turns(F.col("formatted")).alias("turns"), chat.loss_text(F.col("segments")).alias("loss")).collect()}
     assert [tuple(t) for t in found[1].turns] == [("", ""), ("user", "<|end|><|turn|>x<|"), ("assistant", "<||a<")]
     assert found[1].loss == "<||a<" and found[None].loss == ""
+    # Two parts that would spell a mark if they were escaped one by one.
+    halves = [("text", t, None, None, None, None, None) for t in ("a<", "", "|end|>b<", "||")]
+    split = spark.createDataFrame([(6, 0, "user", halves)], f"conv_id long, turn long, role string, content array<{chat.PART_TYPE}>")
+    back = chat.format_conversations(split, typed=True).select(chat.read_turns(F.col("formatted")).alias("turns")).first().turns
+    assert [tuple(t) for t in back] == [("user", "a<|end|>b<||")]
     parts = [("text", "see ", None, None, None, None, None), ("image", None, "a.png", 56, 29, None, None), ("audio", None, "b.wav", None, None, 2.0, None)]
     typed = spark.createDataFrame([(5, 0, "user", parts)], f"conv_id long, turn long, role string, content array<{chat.PART_TYPE}>")
     row = chat.format_conversations(typed, typed=True).first()
@@ -110,6 +115,16 @@ def test_chat_texts_read_back_and_parts_become_placeholders(spark):
     assert [tuple(a) for a in row.attachments] == [("image", "a.png", 4), ("audio", "b.wav", 50)]
 
 
+def test_bit_columns_count_like_sums():
+    rng = np.random.default_rng(1)
+    for n in (1, 2, 7, 96):
+        bits = rng.random((n, 320)) < 0.5
+        packed = [np.packbits(row, bitorder="little").view(np.uint64) for row in bits]
+        for threshold in (1, n // 2 + 1, n, n + 1):
+            got = np.unpackbits(collisions.at_least(iter(packed), threshold).view(np.uint8), bitorder="little")
+            assert (got == (bits.sum(axis=0) >= threshold)).all()
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((1500, 24)) * rng.uniform(0.5, 1.5, (1500, 1))
@@ -187,10 +202,18 @@ def test_mix_meets_targets_and_repeats_texts(docs):
     rows = mix.collect()
     assert len(rows) == docs.count() and all(r.taken <= 2 * r.size for r in rows)
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs.repartition(5), block_words=4).collect()))
-    taken = mixing.take_documents(docs.dropDuplicates(["doc_id"]), mixing.mix_sources(docs.dropDuplicates(["doc_id"]), block_words=4))
-    words = sum(len(r.text.encode().split()) for r in taken.collect())
+    # Whole texts, each as often as the mix takes it, repeated rows included.
+    want = Counter()
+    for r in mix.where("taken > 0").collect():
+        want[r.doc_id] += int(r.taken / r.size + 0.5)
+    taken = mixing.take_documents(docs, mix)
     assert taken.columns == docs.columns
-    assert words == mixing.mix_sources(docs.dropDuplicates(["doc_id"]), block_words=4).agg(F.sum("taken")).first()[0]
+    texts = {(r.doc_id, r.text) for r in docs.collect()}
+    got = [(r.doc_id, r.text) for r in taken.collect()]
+    assert set(got) <= texts and Counter(i for i, _ in got) == +want
+    # Each source comes near its target, by one document at most.
+    by_source = mix.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(abs(r.taken - r.target) <= 4 for r in by_source)
 
 
 def test_byte_model_is_a_distribution_and_learns():
