@@ -21,9 +21,13 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
+    """Drop documents that break a quality rule.
+
+    Short texts may be good ones and stay; null texts and texts without a word
+    go. Each of several equal rows is judged alike.
+    """
     ship_package_code()
-    return cascade.filter_documents(docs, cascade.order_rules(docs))
+    return cascade.filter_documents(docs, cascade.order_rules(docs, cascade.RULES_FOR_ANY_LENGTH))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,18 +49,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put a mark in the place of every secret."""
+    """Put a mark in the place of every secret; null and empty texts and repeated rows stay as they are."""
     ship_package_code()
     return _with_length(secrets.hide_secrets(docs, secrets.fit_model(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents from each source to its target weight, some twice."""
+    """Take whole documents from each source to its target weight, some twice; texts without words go."""
     return _with_length(mixing.take_documents(docs, mixing.mix_sources(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Split documents into token sequences of power-of-two lengths."""
+    """Split documents into token sequences of power-of-two lengths; a null or empty text is one end id."""
     ship_package_code()
     return packing.pack_documents(docs, tokenizer_text(), end_id=0)
 
