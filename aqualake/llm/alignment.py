@@ -53,7 +53,7 @@ class TwoTokenizers:
     """Encodes texts with both tokenizers; broadcast one, so that each Python worker loads them once."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.byte_level, self.model = TextEncoder(tokenizer_json, max_pieces=400_000), model
+        self.byte_level, self.model = TextEncoder(tokenizer_json, max_pieces=200_000), model
         self.pieces: SentencePieceProcessor | None = None
 
     def load(self) -> "TwoTokenizers":
@@ -138,7 +138,7 @@ def align(tokenizers: TwoTokenizers, texts: Sequence[str | None], keep_groups: b
 
 
 def align_tokens(
-    docs: DataFrame, tokenizer_json: str, model: bytes, keep_groups: bool = True, chunk_bytes: int = 1 << 23, step_bytes: int = 1 << 19
+    docs: DataFrame, tokenizer_json: str, model: bytes, keep_groups: bool = True, chunk_bytes: int = 1 << 23, step_bytes: int = 1 << 18
 ) -> DataFrame:
     """Align the tokens of a byte-level tokenizer (A) and of a piece model (B) on each row's text (``doc_id``, ``text``).
 
@@ -165,12 +165,13 @@ def align_tokens(
             coded = pc.dictionary_encode(pa.chunked_array(pairs, pa.int64())).combine_chunks()
             coded = coded if isinstance(coded, pa.DictionaryArray) else coded.chunk(0)
             times = _sorted(pa.table({"link": coded.indices}).group_by("link", use_threads=False).aggregate([("link", "count")]), "link")
-            table = pa.concat_tables(held)
-            links = coded.indices.to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-            row = {"chunk": number, "doc_ids": ids} | {name: table[name].to_pylist() for name in table.column_names}
-            row |= {"links": links, "pairs": coded.dictionary.to_pylist(), "times": times["link_count"].to_pylist()}
-            kinds = {"chunk": pa.int64(), "links": pa.binary(), "groups": pa.list_(pa.string())}
-            return pa.RecordBatch.from_arrays([pa.array([v], kinds.get(n, pa.list_(pa.int64()))) for n, v in row.items()], list(row))
+            links = pa.array([coded.indices.to_numpy(zero_copy_only=False).astype("<u4").tobytes()], pa.binary())
+            lists = {"doc_ids": pa.array(ids, pa.int64())} | {name: column.combine_chunks() for name, column in zip(held[0].column_names, pa.concat_tables(held))}
+            lists |= {"pairs": coded.dictionary, "times": times["link_count"].combine_chunks()}
+            row = {name: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for name, v in lists.items()}
+            row |= {"chunk": pa.array([number], pa.int64()), "links": links}
+            names = [field.split()[0] for field in CHUNK_SCHEMA.split(", ")]
+            return pa.RecordBatch.from_arrays([row[name] for name in names], names)
 
         for doc_ids, texts in _steps(batches, step_bytes):
             table, links = align(tokenizers, texts, keep_groups)
@@ -182,6 +183,7 @@ def align_tokens(
                 yield chunk()
                 number += 1
                 ids, held, pairs, size = [], [], [], 0
+                pa.default_memory_pool().release_unused()  # workers stay, and stay as large as they once were
         if ids:
             yield chunk()
 

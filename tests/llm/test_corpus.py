@@ -211,9 +211,12 @@ def test_mix_meets_targets_and_repeats_texts(docs):
     texts = {(r.doc_id, r.text) for r in docs.collect()}
     got = [(r.doc_id, r.text) for r in taken.collect()]
     assert set(got) <= texts and Counter(i for i, _ in got) == +want
-    # Each source comes near its target, by one document at most.
-    by_source = mix.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
-    assert all(abs(r.taken - r.target) <= 4 for r in by_source)
+    # Each source comes near its target, by half a block of words at most.
+    source, total, target = {r.doc_id: r.source for r in docs.collect()}, Counter(), {}
+    for r in rows:
+        total[source[r.doc_id]] += r.taken
+        target[source[r.doc_id]] = r.target
+    assert all(abs(total[s] - t) <= 4 for s, t in target.items())
 
 
 def test_byte_model_is_a_distribution_and_learns():
