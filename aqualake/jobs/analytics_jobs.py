@@ -61,6 +61,17 @@ def limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.limit_exceedances(star.numbered_wide_fact, star.dim_parameters)
 
 
+def noncompliance_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters over their limit in non-compliant samples, per year, and samples left unexplained."""
+    return analytics.noncompliance_causes(file_star(spark, data_dir).wide_fact)
+
+
+def commune_annual_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A yearly water-quality sheet per commune."""
+    star = file_star(spark, data_dir)
+    return analytics.commune_annual_bulletin(star.silver_samples, star.wide_fact)
+
+
 def file_parameter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per parameter code with its usual label, unit and limit."""
     return analytics.file_parameter_catalog(file_star(spark, data_dir).result_rows)

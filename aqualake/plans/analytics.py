@@ -192,21 +192,20 @@ def top_noncompliant_networks(fact: DataFrame, k: int = 10) -> DataFrame:
 LIMIT_PATTERN = "^(<=|<)([+-]?[0-9]+(?:[.,][0-9]+)?)"
 
 
+def _limit_check(value: str = "resultat_numerique", limit_text: str = "limite_qualite_parametre") -> tuple[Column, Column]:
+    """The bound written in the limit text, and whether the value breaks it (null without a readable limit)."""
+    compact = F.regexp_replace(strip_whitespace(limit_text), WHITESPACE_CLASS, "")
+    op = F.regexp_extract(compact, LIMIT_PATTERN, 1)
+    bound = F.translate(F.regexp_extract(compact, LIMIT_PATTERN, 2), ",", ".").try_cast("double")
+    return bound, F.when(op == "<=", F.col(value) > bound).when(op == "<", F.col(value) >= bound)
+
+
 def limit_exceedances(fact: DataFrame, parameters: DataFrame) -> DataFrame:
     """Measurements whose value breaks the numeric limit written in their limit text."""
-    compact = F.regexp_replace(strip_whitespace("limite_qualite_parametre"), WHITESPACE_CLASS, "")
-    v = F.col("resultat_numerique")
-    lim = F.col("limite_num")
+    v, lim = F.col("resultat_numerique"), F.col("limite_num")
     measured = _with_parameter(fact.where(v.isNotNull()), parameters, ("code_parametre", "limite_qualite_parametre"))
-    limited = measured.withColumns(
-        {
-            "_op": F.regexp_extract(compact, LIMIT_PATTERN, 1),
-            "limite_num": F.translate(F.regexp_extract(compact, LIMIT_PATTERN, 2), ",", ".").try_cast("double"),
-        }
-    ).where((F.col("_op") != "") & lim.isNotNull())
-    exceeds = F.when(F.col("_op") == "<=", v > lim).otherwise(v >= lim)
-    joined = limited.where(exceeds)
-    return joined.select(
+    bound, exceeds = _limit_check()
+    return measured.where(exceeds).withColumn("limite_num", bound).select(
         "code_prelevement",
         "parametres_id",
         "code_parametre",
@@ -218,6 +217,74 @@ def limit_exceedances(fact: DataFrame, parameters: DataFrame) -> DataFrame:
     )
 
 
+def noncompliance_causes(wide_fact: DataFrame) -> DataFrame:
+    """Per year: the parameters over their limit in non-compliant samples, and the samples that none explains.
+
+    The latter have a null ``code_parametre``. A sample's causes are gathered
+    as a set of parameter codes, which the catalogue of parameters bounds.
+    """
+    _, exceeds = _limit_check()
+    samples = (
+        wide_fact.where(F.col("statut_conformite") == NON_COMPLIANT)
+        .groupBy("annee", "date_id", "code_prelevement")
+        .agg(F.collect_set(F.when(exceeds, F.col("code_parametre"))).alias("causes"))
+    )
+    causes = (
+        samples.select("annee", (F.size("causes") == 1).alias("seule"), F.posexplode_outer("causes").alias("k", "code_parametre"))
+        .groupBy("annee", "code_parametre")
+        .agg(
+            F.count(F.lit(1)).alias("nb_prelevements"),
+            count_if(F.col("seule")).alias("nb_seule_cause"),
+            count_if(F.coalesce("k", F.lit(0)) == 0).alias("_samples"),  # each sample once
+        )
+    )
+    # One row per year and parameter is left: a small table.
+    all_of_year = F.sum("_samples").over(Window.partitionBy("annee"))
+    return causes.withColumn("_all", all_of_year).select(
+        "annee", "code_parametre", "nb_prelevements", "nb_seule_cause", percent_half_up("nb_prelevements", "_all").alias("part")
+    )
+
+
+def commune_annual_bulletin(samples: DataFrame, wide_fact: DataFrame) -> DataFrame:
+    """One sheet per year and commune: samples, networks, compliance, latest conclusion and parameters over their limit.
+
+    A sample is non-compliant when any of its rows is. The lists are bounded by
+    a commune's networks and by the catalogue of parameters.
+    """
+    place = ["annee", "code_commune"]
+    rows = samples.withColumn("annee", F.year(utc_day("date_prelevement")))
+    latest = F.struct("date_prelevement", "id_prelevement", "code_reseau", "nom_commune", "conclusion")
+    sheets = rows.groupBy(*place).agg(F.array_sort(F.collect_set("code_reseau")).alias("reseaux"), F.max(latest).alias("_last"))
+    flags = {"bacterio": "conformite_bacterio", "chimique": "conformite_chimique"}
+    per_sample = rows.groupBy(*place, "id_prelevement").agg(
+        *[_flag(F.col(column) == value).alias(f"{name}_{value}") for name, column in flags.items() for value in "CN"]
+    )
+    refused = {name: F.sum(f"{name}_N") for name in flags}
+    accepted = {name: count_if((F.col(f"{name}_C") == 1) & (F.col(f"{name}_N") == 0)) for name in flags}
+    rates = per_sample.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("nb_prelevements"),
+        *[percent_half_up(accepted[name], accepted[name] + refused[name]).alias(f"taux_{name}") for name in flags],
+    )
+    _, exceeds = _limit_check()
+    per_parameter = wide_fact.where(exceeds).groupBy(*place, "code_parametre").agg(
+        F.count(F.lit(1)).alias("nb_mesures"), F.max("resultat_numerique").alias("valeur_max")
+    )
+    over = per_parameter.groupBy(*place).agg(
+        F.array_sort(F.collect_list(F.struct("code_parametre", "nb_mesures", "valeur_max"))).alias("depassements")
+    )
+    return sheets.join(rates, place).join(over, place, "left").select(
+        *place,
+        F.col("_last.nom_commune").alias("nom_commune"),
+        "nb_prelevements",
+        "reseaux",
+        "taux_bacterio",
+        "taux_chimique",
+        F.col("_last.date_prelevement").alias("dernier_prelevement"),
+        F.col("_last.conclusion").alias("derniere_conclusion"),
+        F.coalesce("depassements", F.array().cast(over.schema["depassements"].dataType)).alias("depassements"),
+    )
+
+
 def file_parameter_catalog(results: DataFrame) -> DataFrame:
     """One row per parameter code: its most frequent label, unit and limit, and year span.
 

@@ -371,7 +371,7 @@ class FileStar:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_analyses(self.silver_samples, self.silver_results, self.dim_time, self.dim_stations)
+        return self.numbered_wide_fact.select(*FACT_COLUMNS)
 
     @cached_property
     def wide_fact(self) -> DataFrame:
@@ -385,8 +385,10 @@ class FileStar:
 
     @cached_property
     def numbered_wide_fact(self) -> DataFrame:
-        """The wide fact with the measurements' own ids."""
-        return fact_analyses(self.silver_samples, self.silver_results, self.dim_time, self.dim_stations, wide=True)
+        """The wide fact with the measurements' own ids; only the columns it needs are sorted and stored for them."""
+        rows = self.result_rows.select(*RESULTS.key, "valeur_traduite", "limite_qualite_parametre")
+        numbered = surrogate_key(rows, RESULTS.id_col, RESULTS.id_order)
+        return fact_analyses(self.silver_samples, numbered, self.dim_time, self.dim_stations, wide=True)
 
 
 def build_file_star(samples_feed: DataFrame, results_feed: DataFrame, stations_feed: DataFrame) -> FileStar:

@@ -438,3 +438,42 @@ SELECT f.code_prelevement, r.code_parametre, r.reference_analyse, t.date, f.code
        f.statut_conformite, f.conformite_bacterio, f.stations_id IS NOT NULL AS station_trouvee, s.debut_alim
 FROM fact_analyses f JOIN dim_temps t ON f.date_id = t.date_id
 LEFT JOIN silver_results r ON f.parametres_id = r.parametres_id LEFT JOIN silver_stations s ON f.stations_id = s.stations_id""")
+
+_EXCEEDANCES_CTE = f"""
+bounds AS (
+  SELECT parametres_id, code_parametre, regexp_extract(t, '^(<=|<)', 1) AS op,
+         TRY_CAST(replace(regexp_extract(t, '^(?:<=|<)([+-]?[0-9]+(?:[.,][0-9]+)?)', 1), ',', '.') AS DOUBLE) AS bound
+  FROM (SELECT *, regexp_replace(trim(limite_qualite_parametre, {WS}), '{WS_CLASS}', '', 'g') AS t FROM silver_results)),
+over_limit AS (
+  SELECT f.*, b.code_parametre, t.annee
+  FROM fact_analyses f JOIN bounds b USING (parametres_id) JOIN dim_temps t USING (date_id)
+  WHERE (b.op = '<=' AND f.resultat_numerique > b.bound) OR (b.op = '<' AND f.resultat_numerique >= b.bound))"""
+
+NONCOMPLIANCE_CAUSES_SQL = f"""WITH {STAR_CTES},{_EXCEEDANCES_CTE},
+refused AS (SELECT DISTINCT t.annee, f.code_prelevement, f.date_id FROM fact_analyses f JOIN dim_temps t USING (date_id)
+            WHERE f.statut_conformite = 'non_conforme'),
+causes AS (SELECT DISTINCT r.*, o.code_parametre FROM refused r LEFT JOIN over_limit o USING (code_prelevement, date_id)),
+counted AS (SELECT *, count(code_parametre) OVER (PARTITION BY code_prelevement, date_id) AS n FROM causes)
+SELECT c.annee, c.code_parametre, c.nb, c.seule, {pct('c.nb', 'a.total')} AS part
+FROM (SELECT annee, code_parametre, count(*) AS nb, count_if(n = 1) AS seule FROM counted GROUP BY 1, 2) c
+JOIN (SELECT annee, count(*) AS total FROM refused GROUP BY 1) a USING (annee)"""
+
+
+def _sample_rate(flag: str) -> str:
+    refused, accepted = f"count_if(list_contains({flag}, 'N'))", f"count_if(list_contains({flag}, 'C') AND NOT list_contains({flag}, 'N'))"
+    return pct(accepted, f"{accepted} + {refused}")
+
+
+COMMUNE_ANNUAL_BULLETIN_SQL = f"""WITH {STAR_CTES},{_EXCEEDANCES_CTE},
+lines AS (SELECT *, CAST(year(date_prelevement) AS INTEGER) AS annee FROM silver_samples),
+by_sample AS (SELECT annee, code_commune, id_prelevement, list(coalesce(conformite_bacterio, '')) AS b, list(coalesce(conformite_chimique, '')) AS c
+              FROM lines GROUP BY ALL),
+rates AS (SELECT annee, code_commune, count(*) AS n, {_sample_rate('b')} AS tb, {_sample_rate('c')} AS tc FROM by_sample GROUP BY ALL),
+last_line AS (SELECT * FROM lines QUALIFY row_number() OVER (
+                PARTITION BY annee, code_commune ORDER BY date_prelevement DESC, id_prelevement DESC, code_reseau DESC) = 1),
+networks AS (SELECT annee, code_commune, list(DISTINCT code_reseau ORDER BY code_reseau) AS reseaux FROM lines GROUP BY ALL),
+per_parameter AS (SELECT annee, code_commune, code_parametre, count(*) AS n, max(resultat_numerique) AS v FROM over_limit GROUP BY ALL),
+per_commune AS (SELECT annee, code_commune, list(row(code_parametre, n, v) ORDER BY code_parametre) AS found FROM per_parameter GROUP BY ALL)
+SELECT annee, code_commune, l.nom_commune, r.n, reseaux, tb, tc, l.date_prelevement, l.conclusion, coalesce(found, [])
+FROM rates r JOIN last_line l USING (annee, code_commune) JOIN networks USING (annee, code_commune)
+LEFT JOIN per_commune USING (annee, code_commune)"""

@@ -28,6 +28,8 @@ CASES = {
     "status_by_year": (analytics_jobs.status_by_year, star_sql.STATUS_BY_YEAR_SQL),
     "top_noncompliant_networks": (analytics_jobs.top_noncompliant_networks, star_sql.TOP_NONCOMPLIANT_NETWORKS_SQL),
     "limit_exceedances": (analytics_jobs.limit_exceedances, star_sql.LIMIT_EXCEEDANCES_SQL),
+    "noncompliance_causes": (analytics_jobs.noncompliance_causes, star_sql.NONCOMPLIANCE_CAUSES_SQL),
+    "commune_annual_bulletin": (analytics_jobs.commune_annual_bulletin, star_sql.COMMUNE_ANNUAL_BULLETIN_SQL),
     "file_parameter_catalog": (analytics_jobs.file_parameter_catalog, star_sql.FILE_PARAMETER_CATALOG_SQL),
     "latest_status_by_commune": (analytics_jobs.latest_status_by_commune, star_sql.LATEST_STATUS_BY_COMMUNE_SQL),
     "duplicate_surplus_check": (analytics_jobs.duplicate_surplus_check, star_sql.DUPLICATE_SURPLUS_CHECK_SQL),
@@ -69,7 +71,8 @@ ODD_CASES = (
     "silver_samples", "silver_results", "silver_stations", "gold_fact_analyses", "kpi_compliance_by_year",
     "duplicate_surplus_check", "date_column_check", "sample_quarantine", "api_fetch_audit", "api_silver_results",
     "api_silver_stations", "api_results_dedup", "monthly_request_windows", "multi_network_samples",
-    "stream_daily_api_status", "stream_noncompliance_alerts",
+    "stream_daily_api_status", "stream_noncompliance_alerts", "limit_exceedances", "noncompliance_causes",
+    "commune_annual_bulletin",
 )
 
 
