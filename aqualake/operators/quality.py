@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aqualake.operators.aggregates import count_if
 
 REPORT_SCHEMA = "table_name string, check_name string, column_name string, observed bigint, severity string, passed boolean"
+REPORT_COLUMNS = ("table_name", "check_name", "column_name", "observed", "severity", "passed")
 
 
 @dataclass(frozen=True)
@@ -123,6 +124,28 @@ def evaluate_rules(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> Dat
     return summary.select(F.inline(F.array(*rows)))
 
 
+def observe_by(df: DataFrame, table_name: str, rules: Sequence[Rule], by: str) -> DataFrame:
+    """What each rule observes among the rows of each value of ``by``, nulls included.
+
+    The results of separate sets of rows add up, so they can be stored and
+    updated. Counts of duplicates do not and are refused.
+    """
+    if any(r.kind == "no_duplicates" for r in rules):
+        raise ValueError("duplicates cannot be counted per part")
+    groups = df.groupBy(by).agg(*[_observed(r, df).alias(f"_o{i}") for i, r in enumerate(rules)])
+    rows = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(_check_name(r)).alias("check_name"),
+            F.lit(r.column).cast("string").alias("column_name"),
+            F.col(by),
+            F.col(f"_o{i}").alias("observed"),
+        )
+        for i, r in enumerate(rules)
+    ]
+    return groups.select(F.inline(F.array(*rows)))
+
+
 class QualityGateError(RuntimeError):
     """Raised when at least one blocking rule failed."""
 
@@ -132,7 +155,7 @@ def enforce(report: DataFrame) -> DataFrame:
 
     The report has one row per rule, so collecting it is bounded by the suite.
     """
-    rows = report.collect()
+    rows = report.select(*REPORT_COLUMNS).collect()
     failed = [r for r in rows if r["severity"] == "error" and not r["passed"]]
     if failed:
         names = "; ".join(f"{r['table_name']}.{r['check_name']}({r['column_name'] or '*'})={r['observed']}" for r in failed)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aqualake.operators.quality import enforce
 from aqualake.plans import file_star as fs
-from aqualake.plans.quality_rules import silver_quality_report
+from aqualake.plans.quality_rules import quality_by_year, report_by_year
 from aqualake.sources.files import csv_glob_scan
 from aqualake.sources.tables import LayerStore
 
@@ -78,9 +78,10 @@ def run_file_chain(
     s_results = stage("silver_results", "silver", "results", lambda: fs.silver_results(b_results))
     s_stations = stage("silver_stations", "silver", "stations", lambda: fs.silver_stations(b_stations))
     if "quality_gate" not in skipped:
-        # The report is written first, so a failing gate still leaves it behind.
-        report = store.write(silver_quality_report(s_samples, s_results, s_stations), "quality", "silver_report")
-        enforce(report)
+        # Results are kept per file year for later extracts. The report is written
+        # first, so a failing gate still leaves it behind.
+        counts = quality_by_year({"samples": s_samples, "results": s_results, "stations": s_stations})
+        enforce(store.write(report_by_year(store.write(counts, "quality", "by_year")), "quality", "silver_report"))
     d_stations = stage("dim_stations", "gold", "dim_stations", lambda: fs.dim_stations(s_stations))
     d_params = stage("dim_parameters", "gold", "dim_parametres", lambda: fs.dim_parameters(s_results))
     d_time = stage("dim_time", "gold", "dim_temps", lambda: fs.dim_time(s_samples))

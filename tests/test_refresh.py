@@ -6,6 +6,7 @@ import pytest
 
 from aqualake.jobs.common import file_feeds
 from aqualake.operators.ids import lasting_ids
+from aqualake.operators.quality import QualityGateError
 from aqualake.plans import file_star as fs
 from aqualake.plans import history, refresh, star_sql
 from aqualake.plans.file_run import run_file_chain
@@ -56,6 +57,31 @@ def test_new_lines_change_old_fact_rows(spark, scratch_dir):
     }
 
 
+def test_quality_results_follow_replaced_rows(spark, scratch_dir):
+    """Made up: a sample of 2023 with a wrong flag is replaced by a copy in the extract of 2024; one file has no year."""
+    sample = {"cdreseau": "R1", "inseecommuneprinc": "C1", "dateprel": "2023-05-02", "plvconformitebacterio": "X"}
+    old = [sample | {"referenceprel": "P1", "source_file": "DIS_PLV_2023.txt"}, sample | {"referenceprel": "P2", "source_file": "other.txt"}]
+    new = [sample | {"referenceprel": p, "heureprel": "07h00", "plvconformitebacterio": "C", "source_file": "DIS_PLV_2024.txt"} for p in ("P1", "P2", "P3")]
+    none = {"results": feeds.results(spark, []), "stations": feeds.stations(spark, [])}
+    stores = [LayerStore(spark, f"{scratch_dir}/{name}") for name in ("old", "new", "again")]
+    first = fs.build_file_star(feeds.samples(spark, old), none["results"], none["stations"])
+    for name in ("samples", "results", "stations"):
+        stores[0].write(getattr(first, f"silver_{name}"), "silver", name)
+
+    def years(store, check):
+        rows = store.read("quality", "silver_report").where(f"table_name = 'samples' AND {check}").collect()
+        return [(r.observed, r.passed, [tuple(y) for y in r.par_annee]) for r in rows]
+
+    flags, count = "column_name = 'conformite_bacterio'", "check_name = 'row_count'"
+    for before, after in zip(stores, stores[1:]):  # the second time, nothing changes
+        with pytest.raises(QualityGateError, match="2 quality"):  # no results and no stations
+            refresh.refresh_quality_gate(none | {"samples": feeds.samples(spark, new)}, before, after)
+        assert years(after, count) == [(3, True, [("2024", 3)])]
+        assert years(after, flags) == [(0, True, [("2024", 0)])]
+    assert sorted(stores[0].read("quality", "by_year").where(flags).select("annee_fichier", "observed").collect(), key=str) == [("2023", 1), (None, 1)]
+    assert stores[2].read("quality", "silver_report").count() == 18
+
+
 def test_ids_of_vanished_measurements_come_back(spark, scratch_dir):
     store = LayerStore(spark, scratch_dir)
 
