@@ -14,18 +14,29 @@ import json
 import os
 import re
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 SPACES = " \t\n\r"
 PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+MARK = "\0"
+# Where a text holds none of these, cutting before every blank and line break gives the same ids.
+RUNS = ("  ", " \n", "\n\n\n", "\n\n ", "\t", "\r")
 OTHER_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 
 
+def mark_pieces(text: str) -> str:
+    """Put a mark between the pieces of a text whose ids, joined, are those of the text."""
+    if text[-1:] in (" ", "\n") or any(run in text for run in RUNS):
+        return MARK.join(PIECE.findall(text))
+    return text.replace(" ", MARK + " ").replace("\n", MARK + "\n")
+
+
 def cuts_at_spaces(tokenizer_json: str) -> bool:
     """Whether joining the ids of pieces cut before white space gives the ids of the text."""
     spec = json.loads(tokenizer_json)
@@ -48,7 +59,7 @@ class TextEncoder:
     which changes the time taken and nothing else.
     """
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 1_200_000, batch_chars: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, max_pieces: int = 1_200_000, batch_chars: int = 4_000_000):
         self.tokenizer_json = tokenizer_json
         self.max_pieces = max_pieces
         self.batch_chars = batch_chars
@@ -68,33 +79,62 @@ class TextEncoder:
             self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
             for token, token_id in self.tokenizer.get_vocab().items():
                 self.token_bytes[token_id] = len(token)
-            self.known: dict[str, bytes] = {}
+            self._forget()
         return self
 
     def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _forget(self) -> None:
+        """Start with the empty piece alone: piece ``k`` has the ids from ``bounds[k]`` to ``bounds[k + 1]``."""
+        self.known, self.ids, self.bounds = {"": 0}, np.zeros(0, "<u4"), np.zeros(2, np.int64)
+
+    def _keep(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        first = len(self.bounds) - 1
+        self.known.update(zip(pieces, range(first, first + len(pieces))))
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + ends))
+        self.ids = np.concatenate((self.ids, ids))
+
     def _learn(self, pieces: list[str], group: int = 64) -> None:
-        """Encode new pieces many at a time: joined, they are a text cut at the same borders."""
-        joined = [p for p in pieces if p[0] in SPACES and p[-1] not in SPACES]
-        single = [p for p in pieces if not (p[0] in SPACES and p[-1] not in SPACES)]
-        self.known.update(zip(single, (ids.tobytes() for ids in self._ids(single))))
+        """Encode new pieces many at a time: joined, they are a text cut at the same borders.
+
+        Pieces with white space of other kinds get no ids (-1), as a text with one cannot be cut.
+        """
+        self.known.update((p, -1) for p in pieces if OTHER_SPACE.search(p))
+        joined, single = [], []
+        for p in pieces:
+            if p not in self.known:
+                (joined if p[0] in SPACES and p[-1] not in SPACES else single).append(p)
+        if single:
+            ids = self._ids(single)
+            self._keep(single, np.concatenate(ids), np.cumsum([len(i) for i in ids]))
         if joined:
             ids = np.concatenate(self._ids(["".join(joined[k : k + group]) for k in range(0, len(joined), group)]))
-            piece_ends = np.cumsum([len(p.encode("utf-8", "surrogatepass")) for p in joined])
-            ends = 4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), piece_ends) + 4
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(joined, ends.tolist()):
-                self.known[piece] = data[start:end]
-                start = end
+            piece_ends = np.cumsum([len(p.encode("utf-8")) for p in joined])
+            self._keep(joined, ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), piece_ends) + 1)
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        pieces = [PIECE.findall(t) if self.cuts and not OTHER_SPACE.search(t) else None for t in texts]
+        whole = np.array([not self.cuts or MARK in t for t in texts], bool)
+        marked = pa.array([None if w else mark_pieces(t) for t, w in zip(texts, whole)], pa.large_string())
+        parts = pc.split_pattern(marked.fill_null(""), MARK)
+        pieces = parts.values.dictionary_encode()
+        different, piece = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
         if len(self.known) > self.max_pieces:
-            self.known.clear()
-        self._learn(list(set(chain.from_iterable(p for p in pieces if p)).difference(self.known)))
-        for text, parts in zip(texts, pieces):
-            yield self._ids([text])[0].tobytes() if parts is None else b"".join(map(self.known.__getitem__, parts))
+            self._forget()
+        self._learn([p for p in different if p not in self.known])
+        number = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))[piece]
+        first = parts.offsets.to_numpy()
+        # Texts with a piece that has no ids are encoded whole.
+        whole |= np.diff(np.concatenate(([0], np.cumsum(number < 0)))[first]) > 0
+        number[number < 0] = 0
+        # Copy the ids of every piece to its place.
+        start = self.bounds[number]
+        count = self.bounds[number + 1] - start
+        ends = np.concatenate(([0], np.cumsum(count)))
+        joined = self.ids[np.repeat(start - ends[:-1], count) + np.arange(ends[-1])]
+        bounds = ends[first]
+        for k, text in enumerate(texts):
+            yield self._ids([text])[0].tobytes() if whole[k] else joined[bounds[k] : bounds[k + 1]].tobytes()
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text in order; a null text counts as empty."""
