@@ -53,7 +53,7 @@ class TwoTokenizers:
     """Encodes texts with both tokenizers; broadcast one, so that each Python worker loads them once."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.byte_level, self.model = TextEncoder(tokenizer_json, max_pieces=200_000), model
+        self.byte_level, self.model = TextEncoder(tokenizer_json, max_pieces=200_000, batch_chars=1_000_000), model
         self.pieces: SentencePieceProcessor | None = None
 
     def load(self) -> "TwoTokenizers":
