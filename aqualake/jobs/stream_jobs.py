@@ -52,11 +52,7 @@ def stream_api_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_stream(spark: SparkSession, data_dir: str):
     schema = spark.read.parquet(_feed_path(data_dir, "landed_results")).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(_feed_pattern(data_dir, "landed_results"))
-    )
+    return pages.file_stream(spark, schema).parquet(_feed_pattern(data_dir, "landed_results"))
 
 
 def stream_daily_api_status(spark: SparkSession, data_dir: str) -> DataFrame:

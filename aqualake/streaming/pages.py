@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamReader
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aqualake.session import ship_package_code
@@ -124,12 +125,23 @@ def records_from_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def file_stream(spark: SparkSession, schema, files_per_trigger: int | None = None) -> DataStreamReader:
+    """Reader of a stream of files, oldest first.
+
+    A micro-batch takes files up to 256 MB in all, so the number of batches, each
+    with its own jobs and state commits, follows the amount of data and not the
+    number of files; ``files_per_trigger`` sets a number of files instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", 256 << 20)
+    return spark.readStream.schema(schema).option(*limit)
+
+
 def ingest_responses(
     spark: SparkSession,
     source: str,
     sink: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     file_filter: str | None = None,
 ) -> DataFrame:
     """Run the ingestion over what ``source`` holds now, then return the sink table.
@@ -138,7 +150,7 @@ def ingest_responses(
     picks files by name), read oldest first; the sink is appended to and,
     with the checkpoint, resumes where an earlier run stopped.
     """
-    reader = spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = file_stream(spark, RESPONSE_SCHEMA, files_per_trigger)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(source)

@@ -1,8 +1,12 @@
+import glob
 import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
+from aqualake.jobs import stream_jobs
+from aqualake.session import dataset_root
 from aqualake.sources import api as pages
 from aqualake.sources.tables import LayerStore
 from aqualake.streaming import pages as stream_pages
@@ -98,3 +102,15 @@ def test_each_alert_is_raised_once(spark, scratch_dir):
     assert sorted((r.code_prelevement, r.premiere_detection.day) for r in raised.collect()) == [("A", 1), ("B", 2)]
     latest = status.latest_versions(LayerStore(spark, scratch_dir), "alerts", ["code_prelevement"], alerts.schema)
     assert sorted((r.code_prelevement, r.nb_lignes_nc) for r in latest.collect()) == [("A", 3), ("B", 2)]
+
+
+@pytest.mark.parametrize("feed, job", [
+    ("landed_results", stream_jobs.stream_noncompliance_alerts),
+])
+def test_small_files_share_a_micro_batch(spark, small_dir, scratch_dir, feed, job):
+    """Each batch has its own jobs and commits, so their number must not follow that of the files."""
+    time = {"landed_results": "ingestion_timestamp", "page_responses": "received_at"}[feed]
+    split_by_time(os.path.join(small_dir, f"{feed}.parquet"), time, f"{scratch_dir}/{feed}.parquet", 4)
+    assert job(spark, scratch_dir).count() > 0
+    commits = glob.glob(f"{dataset_root(spark, scratch_dir)}/streams/**/commits/[0-9]*", recursive=True)
+    assert [os.path.basename(c) for c in commits] == ["0"]
