@@ -79,6 +79,6 @@ def stream_api_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the API fact current from the page responses; failed requests are reported beside it."""
     store = _stream_store(spark, data_dir, "page_responses")
     log = star.StarLog(store)
-    star.run_star_stream(spark, _feed_pattern(data_dir, "page_responses"), log)
+    star.run_star_stream(spark, _feed_pattern(data_dir, "page_responses"), log, files_per_trigger=None)
     store.write(star.failed_requests(log), "api_star", "failed_requests")
     return star.current_fact(log)

@@ -26,6 +26,7 @@ from aqualake.operators.ids import bounded_surrogate_key
 from aqualake.plans import api_star as api
 from aqualake.sources import api as pages
 from aqualake.sources.tables import LayerStore
+from aqualake.streaming.pages import file_stream
 from aqualake.streaming.status import read_log
 
 PAGE_FACTS = (
@@ -98,9 +99,9 @@ def add_responses(log: StarLog, batch: DataFrame, batch_id: int) -> None:
     log.write(fact, "fact", batch_id)
 
 
-def run_star_stream(spark: SparkSession, source: str, log: StarLog, files_per_trigger: int = 1) -> None:
+def run_star_stream(spark: SparkSession, source: str, log: StarLog, files_per_trigger: int | None = 1) -> None:
     """Process what ``source`` holds now and has not been processed yet, oldest files first."""
-    stream = spark.readStream.schema(pages.RESPONSE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    stream = file_stream(spark, pages.RESPONSE_SCHEMA, files_per_trigger).parquet(source)
     query = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: add_responses(log, batch, batch_id))
         .option("checkpointLocation", log.path("checkpoint"))
