@@ -47,7 +47,7 @@ def stream_api_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest page responses continuously into the bronze result table."""
     store = _stream_store(spark, data_dir, "page_responses")
     sink, checkpoint = [store.path("results_ingest", part) for part in ("sink", "checkpoint")]
-    return pages.ingest_responses(spark, _feed_pattern(data_dir, "page_responses"), sink, checkpoint)
+    return pages.ingest_responses(spark, _feed_pattern(data_dir, "page_responses"), sink, checkpoint, files_per_trigger=None)
 
 
 def _landed_stream(spark: SparkSession, data_dir: str):

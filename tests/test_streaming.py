@@ -108,6 +108,7 @@ def test_each_alert_is_raised_once(spark, scratch_dir):
     ("landed_results", stream_jobs.stream_noncompliance_alerts),
     ("landed_results", stream_jobs.stream_daily_api_status),
     ("page_responses", stream_jobs.stream_api_star),
+    ("page_responses", stream_jobs.stream_api_results_ingest),
 ])
 def test_small_files_share_a_micro_batch(spark, small_dir, scratch_dir, feed, job):
     """Each batch has its own jobs and commits, so their number must not follow that of the files."""
