@@ -7,7 +7,9 @@ end). In the joined order every cut closes one stretch that belongs to a single
 token of either side: that is a link. Cuts that both sides share close a group.
 
 How often an id pair is linked is counted in each chunk and summed over all
-chunks; each chunk then gets back the totals of just the pairs it holds.
+chunks; each chunk then gets back the totals of just the pairs it holds. What is
+stored in between has one row per document: Parquet buffers rows by the hundred
+or thousand, so rows must not be as large as chunks.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from aqualake.llm.common import new_folder
 from aqualake.llm.tokens import TextEncoder
 
 CHUNK_SCHEMA = (
-    "chunk long, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, "
-    "groups array<string>, links binary, pairs array<bigint>, times array<bigint>"
+    "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary, "
+    "pairs array<bigint>, times array<bigint>"
 )
 
 
@@ -165,13 +167,16 @@ def align_tokens(
             coded = pc.dictionary_encode(pa.chunked_array(pairs, pa.int64())).combine_chunks()
             coded = coded if isinstance(coded, pa.DictionaryArray) else coded.chunk(0)
             times = _sorted(pa.table({"link": coded.indices}).group_by("link", use_threads=False).aggregate([("link", "count")]), "link")
-            links = pa.array([coded.indices.to_numpy(zero_copy_only=False).astype("<u4").tobytes()], pa.binary())
-            lists = {"doc_ids": pa.array(ids, pa.int64())} | {name: column.combine_chunks() for name, column in zip(held[0].column_names, pa.concat_tables(held))}
-            lists |= {"pairs": coded.dictionary, "times": times["link_count"].combine_chunks()}
-            row = {name: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for name, v in lists.items()}
-            row |= {"chunk": pa.array([number], pa.int64()), "links": links}
+            links = coded.indices.to_numpy(zero_copy_only=False).astype("<u4")
+            rows = {name: column.combine_chunks() for name, column in zip(held[0].column_names, pa.concat_tables(held))}
+            ends = np.cumsum(rows["n_links"].to_numpy())
+            rows |= {"chunk": pa.array(np.full(len(ids), number)), "doc_id": pa.array(ids, pa.int64())}
+            rows["links"] = pa.array([links[end - n : end].tobytes() for end, n in zip(ends, rows["n_links"].to_numpy())], pa.binary())
+            # The chunk's first row holds its pairs.
+            for name, values in (("pairs", coded.dictionary), ("times", times["link_count"].combine_chunks())):
+                rows[name] = pa.ListArray.from_arrays(pa.array([0] + [len(values)] * len(ids), pa.int32()), values)
             names = [field.split()[0] for field in CHUNK_SCHEMA.split(", ")]
-            return pa.RecordBatch.from_arrays([row[name] for name in names], names)
+            return pa.RecordBatch.from_arrays([rows[name] for name in names], names)
 
         for doc_ids, texts in _steps(batches, step_bytes):
             table, links = align(tokenizers, texts, keep_groups)
@@ -200,18 +205,17 @@ def align_tokens(
     names = ("doc_id", *counts, "n_best", "count_sum", "groups")
 
     def summed(own: pa.Table, needed: pa.Table) -> pa.Table:
-        column = {name: pc.list_flatten(own[name].combine_chunks()) for name in ("doc_ids", *counts, "groups")}
-        links = np.frombuffer(own["links"][0].as_buffer(), "<u4")
-        ends = np.concatenate(([0], np.cumsum(column["n_links"].to_numpy())))
+        links = np.frombuffer(b"".join(own["links"].to_pylist()), "<u4")
+        ends = np.concatenate(([0], np.cumsum(own["n_links"].to_numpy())))
         sums = []
         for name in ("best", "n"):
             value = np.zeros(needed.num_rows, np.int64)
             value[needed["at"].to_numpy()] = needed[name].to_numpy()
             total = np.concatenate(([0], np.cumsum(value[links])))
             sums.append(pa.array(total[ends[1:]] - total[ends[:-1]]))
-        return pa.table([*(column[n] for n in ("doc_ids", *counts)), *sums, column["groups"]], names)
+        return pa.table([*(own[n] for n in ("doc_id", *counts)), *sums, own["groups"]], names)
 
-    own = chunks.select("chunk", "doc_ids", *counts, "groups", "links")
+    own = chunks.select("chunk", "doc_id", *counts, "groups", "links")
     schema = ", ".join(f"{name} {'string' if name == 'groups' else 'long'}" for name in names)
     return own.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(summed, schema)
 

@@ -9,8 +9,9 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from aqualake.llm import alignment
 from aqualake.llm.alignment import align_tokens, piece_model
-from aqualake.llm.common import tokenizer_text
+from aqualake.llm.common import new_folder, tokenizer_text
 from aqualake.llm.hard_negatives import mine_hard_negatives
 from aqualake.llm.transducer import TokenCounter, count_tokens
 from aqualake.session import ship_package_code
@@ -127,6 +128,15 @@ def test_alignment_of_an_empty_table_and_clashing_columns(docs):
     assert align(docs) == align(docs.select("doc_id", "text"))
 
 
+def test_alignment_stores_a_row_per_document(spark, docs, monkeypatch):
+    """Larger rows fill an executor's memory, as Parquet holds at least a hundred of them at once."""
+    folders = []
+    monkeypatch.setattr(alignment, "new_folder", lambda *args: folders.append(new_folder(*args)) or folders[-1])
+    align_tokens(docs.coalesce(1), tokenizer_text(), piece_model())
+    stored = spark.read.parquet(folders[0])
+    assert stored.select("chunk").distinct().count() == 1 and stored.count() == len(TEXTS)
+
+
 # ---------------------------------------------------------------- token counts
 
 
