@@ -24,7 +24,7 @@ def piece_lengths(n_tokens: int, longest: int) -> list[int]:
     return [longest] * (n_tokens // longest) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int = 1024, **memory: int) -> DataFrame:
     """One row per piece of every document in ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece),
@@ -32,12 +32,13 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
     the closing ``end_id``), ``sequence_id`` and ``offset`` (always 0: a piece
     fills its sequence). A null or empty text gives one piece, the end id.
     Rows that repeat a document are packed again; other columns are ignored.
+    ``memory`` are the limits of :class:`TextEncoder`, for jobs with less of it.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"the longest piece must be a power of two, not {longest}")
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
-    shared = TextEncoder(tokenizer_json).share(docs.sparkSession)
+    shared = TextEncoder(tokenizer_json, **memory).share(docs.sparkSession)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
@@ -45,7 +46,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
         for batch in batches:
             rows: list[tuple] = []
             held = 0
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(text.as_py() for text in batch.column("text"))):
                 ids += end
                 start, total = 0, len(ids) // 4
                 for length in piece_lengths(total, longest):

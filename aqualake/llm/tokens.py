@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +55,8 @@ class TextEncoder:
 
     Broadcast one encoder to the tasks (``share``): each Python worker then
     loads the tokenizer once and keeps the pieces it has met from task to task.
-    At most about ``max_pieces`` are kept; beyond that the memory starts anew,
-    which changes the time taken and nothing else.
+    At most about ``max_pieces`` are kept; beyond that the rare ones are
+    forgotten, which changes the time taken and nothing else.
     """
 
     def __init__(self, tokenizer_json: str, max_pieces: int = 1_200_000, batch_chars: int = 4_000_000):
@@ -79,21 +79,38 @@ class TextEncoder:
             self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
             for token, token_id in self.tokenizer.get_vocab().items():
                 self.token_bytes[token_id] = len(token)
-            self._forget()
+            # Piece k has the ids from bounds[k] to bounds[k + 1] and was met in met[k] batches of late; piece 0 is the empty one.
+            self.known, self.ids, self.bounds, self.met = {"": 0}, np.zeros(0, "<u4"), np.zeros(2, np.int64), np.zeros(1, np.int64)
         return self
 
-    def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: Sequence[str], group: int = 128) -> list[np.ndarray]:
+        """Ids of each text; the library's own results, many times larger, are held for one group at a time."""
+        groups = (self.tokenizer.encode_batch_fast(texts[k : k + group], add_special_tokens=False) for k in range(0, len(texts), group))
+        return [np.array(e.ids, "<u4") for encoded in groups for e in encoded]
+
+    def _copied(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered pieces one after the other, and where each piece starts and the last ends."""
+        start = self.bounds[number]
+        count = self.bounds[number + 1] - start
+        ends = np.concatenate(([0], np.cumsum(count)))
+        return self.ids[np.repeat(start - ends[:-1], count) + np.arange(ends[-1])], ends
 
     def _forget(self) -> None:
-        """Start with the empty piece alone: piece ``k`` has the ids from ``bounds[k]`` to ``bounds[k + 1]``."""
-        self.known, self.ids, self.bounds = {"": 0}, np.zeros(0, "<u4"), np.zeros(2, np.int64)
+        """Keep the pieces met in most batches, half of ``max_pieces`` at most."""
+        least = max(2, np.sort(self.met)[-min(len(self.met), self.max_pieces // 2 + 1)] + 1)
+        kept = self.met >= least
+        kept[0] = True
+        number = np.cumsum(kept) - 1
+        self.known = {p: int(number[k]) for p, k in self.known.items() if k >= 0 and kept[k]}
+        self.ids, self.bounds = self._copied(np.flatnonzero(kept))
+        self.met = self.met[kept] // 2
 
     def _keep(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         first = len(self.bounds) - 1
         self.known.update(zip(pieces, range(first, first + len(pieces))))
         self.bounds = np.concatenate((self.bounds, self.bounds[-1] + ends))
         self.ids = np.concatenate((self.ids, ids))
+        self.met = np.concatenate((self.met, np.zeros(len(pieces), np.int64)))
 
     def _learn(self, pieces: list[str], group: int = 64) -> None:
         """Encode new pieces many at a time: joined, they are a text cut at the same borders.
@@ -122,21 +139,19 @@ class TextEncoder:
         if len(self.known) > self.max_pieces:
             self._forget()
         self._learn([p for p in different if p not in self.known])
-        number = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))[piece]
+        number = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))
+        self.met[number[number >= 0]] += 1
+        number = number[piece]
         first = parts.offsets.to_numpy()
         # Texts with a piece that has no ids are encoded whole.
         whole |= np.diff(np.concatenate(([0], np.cumsum(number < 0)))[first]) > 0
         number[number < 0] = 0
-        # Copy the ids of every piece to its place.
-        start = self.bounds[number]
-        count = self.bounds[number + 1] - start
-        ends = np.concatenate(([0], np.cumsum(count)))
-        joined = self.ids[np.repeat(start - ends[:-1], count) + np.arange(ends[-1])]
+        joined, ends = self._copied(number)
         bounds = ends[first]
         for k, text in enumerate(texts):
             yield self._ids([text])[0].tobytes() if whole[k] else joined[bounds[k] : bounds[k + 1]].tobytes()
 
-    def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text in order; a null text counts as empty."""
         self.load()
         batch: list[str] = []

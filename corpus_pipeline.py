@@ -31,7 +31,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies.
+    """Keep the first document, by file and place in it, of each group of near copies.
 
     Near copies share 80 % or more of their five-word shingles. ``docs`` must be
     read from files: rows are told apart by file and place in it, which stay the
@@ -44,7 +44,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     rows = docs.select(F.struct("*").alias("doc"), row.alias("row"))
     texts = rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
     groups = jaccard.linked_components(texts, width=5, percent=80)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first"))
+    places = docs.select(row.alias("doc_id"), F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+    first = groups.join(places, "doc_id").groupBy("component_id").agg(F.min_by("doc_id", "place").alias("first"))
     return rows.join(first, F.col("row") == F.col("first"), "left_semi").select("doc.*")
 
 
@@ -60,9 +61,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Split documents into token sequences of power-of-two lengths; a null or empty text is one end id."""
+    """Split documents into token sequences of power-of-two lengths; a null or empty text is one end id.
+
+    The encoder keeps fewer pieces than it does alone, as Python workers still
+    hold memory from the stages before.
+    """
     ship_package_code()
-    return packing.pack_documents(docs, tokenizer_text(), end_id=0)
+    return packing.pack_documents(docs, tokenizer_text(), end_id=0, max_pieces=300_000, batch_chars=2_000_000)
 
 
 STAGES = [

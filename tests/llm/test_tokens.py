@@ -23,3 +23,10 @@ def test_pieces_give_the_ids_of_whole_texts(parts):
     expected = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     # Small limits, so that pieces are forgotten and met again.
     assert list(TextEncoder(tokenizer_text(), max_pieces=300, batch_chars=500).encode(texts)) == expected
+
+
+def test_frequent_pieces_are_kept_when_memory_is_short():
+    encoder = TextEncoder(tokenizer_text(), max_pieces=40, batch_chars=1)
+    texts = [f"often again word{k}" for k in range(200)]
+    list(encoder.encode(texts))
+    assert {"often", " again"} <= set(encoder.known) and len(encoder.known) < 60
