@@ -64,15 +64,13 @@ def kpi_sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = file_star(spark, data_dir)
     store = store_for(spark, data_dir, "kpi_sql_over_star")
-    tables = {
-        "fact_analyses": star.fact,
-        "dim_stations": star.dim_stations,
-        "dim_parametres": star.dim_parameters,
-        "dim_temps": star.dim_time,
-    }
+    dims = {"dim_stations": star.dim_stations, "dim_parametres": star.dim_parameters, "dim_temps": star.dim_time}
+    tables = {name: store.write(df, "gold_sql", name) for name, df in dims.items()}
+    # The fact takes the stored dimensions, so measurements are cleaned and numbered once.
+    fact = fs.fact_analyses(star.silver_samples, tables["dim_parametres"], tables["dim_temps"], tables["dim_stations"])
+    tables["fact_analyses"] = store.write(fact, "gold_sql", "fact_analyses")
     views = {}
-    for name, df in tables.items():
-        written = store.write(df, "gold_sql", name)
+    for name, written in tables.items():
         path = store.path("gold_csv", name)
         write_delimited(written, path, sep=";", mode="overwrite")
         views[name] = read_delimited(spark, path, sep=";", schema=written.schema)

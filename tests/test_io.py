@@ -87,3 +87,13 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, scratch_dir, capsys)
     assert {"kpi_compliance_by_year", "file_star_run", "api_fetch_audit"} <= set(available_jobs())
     main(["kpi_compliance_by_year", small_dir, "--out", f"{scratch_dir}/kpi"])
     assert spark.read.parquet(f"{scratch_dir}/kpi").count() > 0
+
+
+def test_the_stored_star_numbers_its_measurements_once(spark, small_dir, monkeypatch):
+    from aqualake.jobs import io_jobs
+    from aqualake.plans import file_star
+
+    numbered, number = [], file_star.surrogate_key
+    monkeypatch.setattr(file_star, "surrogate_key", lambda df, name, *args: numbered.append(name) or number(df, name, *args))
+    assert io_jobs.kpi_sql_over_star(spark, small_dir).count() > 0
+    assert numbered == ["parametres_id"]
